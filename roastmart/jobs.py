@@ -1,18 +1,36 @@
 """Report jobs over a folder of raw tables.
 
 Each ``*_job(spark, tables_dir)`` reads the raw Parquet tables under
-``tables_dir`` (``receipt_lines.parquet`` and friends), builds what it needs
+``tables_dir`` (``receipt_lines.parquet``, ``pastry_stock.parquet``,
+``outlet_goals.parquet``, ``landed_files.parquet``), builds what it needs
 lazily and returns the result DataFrame.  Nothing is collected: the caller
-decides whether to show, write or count it.
+decides whether to show, write or count it.  Jobs that write tables (clean
+zone, conformed tables, report sheets, quarantines) write under a fresh
+folder in the session's shared checkpoint folder and return what they wrote,
+read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastmart.operators.conform import Star, star_from_receipts
-from roastmart.plans import customers, employees, sales
-from roastmart.sources.feeds import RECEIPTS, read_table
+from roastmart import schemas
+from roastmart.operators.checks import split_by_reasons
+from roastmart.operators.conform import (
+    Star,
+    build_dimensions,
+    clean_receipts,
+    compact_fact_sales,
+    expand_multiplicity,
+    fact_inventory,
+    fact_sales_target,
+    star_from_receipts,
+)
+from roastmart.plans import customers, employees, inventory, mart, outlets, quality, sales
+from roastmart.session import new_run_root
+from roastmart.sources import landing
+from roastmart.sources.feeds import INVENTORY, LANDING, RECEIPTS, TARGETS, read_table
+from roastmart.sources.sinks import replace_table
 
 
 def receipts_star(spark: SparkSession, tables_dir: str) -> Star:
@@ -126,3 +144,233 @@ def employee_revenue_per_line_match_outlet_job(spark: SparkSession, tables_dir:
 
 def employee_add_on_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employees.employee_add_on_ratio(receipts_star(spark, tables_dir))
+
+
+# --- clean zone, dimensions and facts: written under a fresh root, read back --------------
+
+def _root(spark: SparkSession, label: str) -> str:
+    return new_run_root(spark, label)
+
+
+def clean_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "clean-receipts")
+    mart.write_clean_receipts(read_table(spark, tables_dir, RECEIPTS), root)
+    return mart.read_clean_receipts(spark, root)
+
+
+def clean_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "clean-inventory")
+    mart.write_clean_inventory(read_table(spark, tables_dir, INVENTORY), root)
+    return mart.read_clean_inventory(spark, root)
+
+
+def clean_targets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "clean-targets")
+    mart.write_clean_targets(read_table(spark, tables_dir, TARGETS), root)
+    return mart.read_clean_targets(spark, root)
+
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_receipts(read_table(spark, tables_dir, RECEIPTS))
+
+
+def _dimension_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    root = _root(spark, name)
+    dims = build_dimensions(_clean(spark, tables_dir))
+    table = dict(dims.items())[name]
+    path = mart.zone_path(root, "conform", name)
+    replace_table(table, path)
+    return spark.read.parquet(path)
+
+
+def dim_staff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimension_job(spark, tables_dir, "dim_staff")
+
+
+def dim_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimension_job(spark, tables_dir, "dim_customer")
+
+
+def dim_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimension_job(spark, tables_dir, "dim_product")
+
+
+def dim_outlet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimension_job(spark, tables_dir, "dim_outlet")
+
+
+def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dimension_job(spark, tables_dir, "dim_date")
+
+
+def _staged_dimensions(spark: SparkSession, tables_dir: str, root: str):
+    mart.write_dimensions(build_dimensions(_clean(spark, tables_dir)), root)
+    return mart.read_dimensions(spark, root)
+
+
+def _fact_job(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    root = _root(spark, name)
+    dims = _staged_dimensions(spark, tables_dir, root)
+    path = mart.zone_path(root, "conform", name)
+    replace_table(build(dims), path)
+    return spark.read.parquet(path)
+
+
+def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    return _fact_job(
+        spark, tables_dir, "fact_sales",
+        lambda dims: expand_multiplicity(compact_fact_sales(clean, dims), schemas.FACT_SALES_COLUMNS),
+    )
+
+
+def fact_sales_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    goals = read_table(spark, tables_dir, TARGETS)
+    return _fact_job(spark, tables_dir, "fact_sales_target", lambda dims: fact_sales_target(goals, dims))
+
+
+def fact_sales_target_one_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    goals = read_table(spark, tables_dir, TARGETS)
+    return _fact_job(
+        spark, tables_dir, "fact_sales_target", lambda dims: fact_sales_target(goals, dims, one_per_month=True)
+    )
+
+
+def fact_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stock = read_table(spark, tables_dir, INVENTORY)
+    return _fact_job(spark, tables_dir, "fact_inventory", lambda dims: fact_inventory(stock, dims))
+
+
+def conform_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "conform-dimensions")
+    mart.write_clean_receipts(read_table(spark, tables_dir, RECEIPTS), root)
+    return mart.conform_dimensions(spark, mart.read_clean_receipts(spark, root), root)
+
+
+def conform_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "conform-facts")
+    mart.write_clean_receipts(read_table(spark, tables_dir, RECEIPTS), root)
+    mart.write_clean_inventory(read_table(spark, tables_dir, INVENTORY), root)
+    mart.write_clean_targets(read_table(spark, tables_dir, TARGETS), root)
+    clean = mart.read_clean_receipts(spark, root)
+    mart.write_dimensions(build_dimensions(clean), root)
+    dims = mart.read_dimensions(spark, root)
+    return mart.conform_facts(
+        spark, clean, mart.read_clean_inventory(spark, root), mart.read_clean_targets(spark, root), dims, root
+    )
+
+
+def _bundle_job(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    root = _root(spark, f"{report}-report")
+    star = mart.stage_star(spark, _clean(spark, tables_dir), root)
+    return mart.export_bundle(spark, star, report, root)
+
+
+def sales_report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bundle_job(spark, tables_dir, "sales")
+
+
+def customer_report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bundle_job(spark, tables_dir, "customer")
+
+
+def employee_report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bundle_job(spark, tables_dir, "employee")
+
+
+# --- analytics over raw receipt rows ---------------------------------------------------------
+
+def daily_outlet_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.daily_outlet_revenue(read_table(spark, tables_dir, RECEIPTS))
+
+
+def basket_size_by_outlet_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.basket_size_by_outlet_daypart(read_table(spark, tables_dir, RECEIPTS))
+
+
+def top_products_by_outlet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.top_products_by_outlet(read_table(spark, tables_dir, RECEIPTS))
+
+
+def outlet_month_category_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.outlet_month_category_mix(read_table(spark, tables_dir, RECEIPTS))
+
+
+def customer_repeat_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.customer_repeat_visits(read_table(spark, tables_dir, RECEIPTS))
+
+
+def target_attainment_by_outlet_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.target_attainment_by_outlet_month(
+        read_table(spark, tables_dir, RECEIPTS), read_table(spark, tables_dir, TARGETS)
+    )
+
+
+def approx_distinct_customers_by_outlet_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.approx_distinct_customers_by_outlet_month(read_table(spark, tables_dir, RECEIPTS))
+
+
+def approx_basket_value_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.approx_basket_value_quantiles(read_table(spark, tables_dir, RECEIPTS))
+
+
+# --- inventory and data quality --------------------------------------------------------------
+
+def pastry_waste_by_outlet_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.pastry_waste_by_outlet_product(read_table(spark, tables_dir, INVENTORY))
+
+
+def inventory_sales_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.inventory_sales_reconciliation(
+        read_table(spark, tables_dir, INVENTORY), read_table(spark, tables_dir, RECEIPTS)
+    )
+
+
+def unmatched_inventory_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_inventory_keys(
+        read_table(spark, tables_dir, INVENTORY), read_table(spark, tables_dir, RECEIPTS)
+    )
+
+
+def duplicate_receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_receipt_lines(read_table(spark, tables_dir, RECEIPTS))
+
+
+def dimension_key_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dimension_key_versions(build_dimensions(_clean(spark, tables_dir)))
+
+
+def _quarantine_job(spark: SparkSession, tables_dir: str, table: str, check, clean_columns, out_columns):
+    """Write valid rows to the clean zone and rejected rows to a quarantine table; return the quarantine."""
+    root = _root(spark, f"validate-{table}")
+    valid, rejected = split_by_reasons(check(read_table(spark, tables_dir, table)))
+    replace_table(valid.select(*clean_columns), mart.zone_path(root, "clean", table))
+    path = mart.zone_path(root, "quarantine", table)
+    replace_table(rejected, path)
+    return spark.read.parquet(path).select(*out_columns)
+
+
+def validate_receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quarantine_job(
+        spark, tables_dir, RECEIPTS, quality.check_receipt_lines, schemas.RECEIPT_COLUMNS,
+        ["transactionno", "transactiondate", "transactiontime", "productno", "reasons"],
+    )
+
+
+def validate_inventory_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quarantine_job(
+        spark, tables_dir, INVENTORY, quality.check_inventory_rows, schemas.INVENTORY_COLUMNS,
+        ["salesoutletno", "productno", "transactiondate", "reasons"],
+    )
+
+
+def validate_target_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quarantine_job(
+        spark, tables_dir, TARGETS, quality.check_target_rows, schemas.TARGET_COLUMNS,
+        ["salesoutletno", "monthyear", "reasons"],
+    )
+
+
+def check_feed_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    expected = landing.expected_uploads(read_table(spark, tables_dir, RECEIPTS))
+    return landing.missing_uploads(expected, read_table(spark, tables_dir, LANDING))

@@ -114,9 +114,11 @@ def key_versions(dim: DataFrame, key: str, id_name: str) -> DataFrame:
     This is an aggregate of the dimension (one row per key), so it stays small and is
     broadcast by adaptive execution when its measured size allows.
     """
-    return dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(
-        F.first(id_name).alias(id_name), F.count(F.lit(1)).alias("__versions")
+    counts = dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(
+        F.count(F.lit(1)).alias("__versions")
     )
+    key_text = day_text(F.col("__key")) if key == "date" else F.col("__key")
+    return counts.withColumn(id_name, surrogate_id(key_text))
 
 
 # (dimension attribute, line column, dimension key column, id column) for the sales lookups.
