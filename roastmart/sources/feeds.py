@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
+def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names in the order the CSV header lists them (a one-line read)."""
     probe = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return probe.columns
@@ -75,7 +75,7 @@ def read_feed(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType
     All values are read as text first (a schema given to the CSV reader would bind by
     position), then cast by name.  An empty field reads as NULL; the text ``NULL`` is kept.
     """
-    names = _header_names(spark, path)
+    names = header_names(spark, path)
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     raw = csv_options(spark.read).schema(text_schema).csv(path)
     return bind_by_name(raw, fields)
