@@ -26,7 +26,7 @@ from roastmart.operators.conform import (
     fact_sales_target,
     star_from_receipts,
 )
-from roastmart.plans import customers, employees, inventory, mart, outlets, quality, sales
+from roastmart.plans import customers, employees, inventory, mart, models, outlets, quality, sales
 from roastmart.session import new_run_root
 from roastmart.sources import landing
 from roastmart.sources.feeds import INVENTORY, LANDING, RECEIPTS, TARGETS, read_table
@@ -374,3 +374,17 @@ def validate_target_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_feed_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = landing.expected_uploads(read_table(spark, tables_dir, RECEIPTS))
     return landing.missing_uploads(expected, read_table(spark, tables_dir, LANDING))
+
+
+# --- models -----------------------------------------------------------------------------------
+
+def pastry_waste_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.pastry_waste_model(read_table(spark, tables_dir, INVENTORY))
+
+
+def monthly_units_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_units_forecast(read_table(spark, tables_dir, RECEIPTS))
+
+
+def customer_segment_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segment_clusters(read_table(spark, tables_dir, RECEIPTS))
