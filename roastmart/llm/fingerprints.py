@@ -15,7 +15,6 @@ the band.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastmart.llm.hashing import ODD, mixed, word_hashes
+
 TERM_BITS = 20
 SLICES = 256
 LEXICONS = 16
 EDGE = ".,;:!?\"'()[]{}<>*#%$&|-_/\\"
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = (np.arange(1, LEXICONS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
 
 
@@ -42,24 +42,18 @@ def term_ids(text: str | None) -> np.ndarray:
     words.discard("")
     if not words and text:
         words = {text}
-    ids = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.uint32, len(words))
-    return np.unique(ids >> np.uint32(32 - TERM_BITS))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(29))) * _ODD
-    return x ^ (x >> np.uint64(32))
+    return np.unique(word_hashes(words, len(words)) >> np.uint32(32 - TERM_BITS))
 
 
 def fingerprint(ids: np.ndarray) -> str:
     """``LEXICONS`` hashes of eight hexadecimal digits each."""
     if not len(ids):
         return "0" * (8 * LEXICONS)
-    draws = _mixed((ids.astype(np.uint64) + np.uint64(1)) * _ODD ^ _SEEDS)
+    draws = mixed((ids.astype(np.uint64) + np.uint64(1)) * ODD ^ _SEEDS)
     # The smallest nested subset that is not empty: draws below the power of two above the least draw.
     least = (draws >> np.uint64(12)).min(axis=1, keepdims=True)
     edge = np.exp2(np.floor(np.log2(least.astype(np.float64) + 1)) + 1)
-    kept = np.where((draws >> np.uint64(12)).astype(np.float64) < edge, _mixed(draws + np.uint64(1)), np.uint64(0))
+    kept = np.where((draws >> np.uint64(12)).astype(np.float64) < edge, mixed(draws + np.uint64(1)), np.uint64(0))
     return (kept.sum(axis=1, dtype=np.uint64) >> np.uint64(32)).astype(">u4").tobytes().hex()
 
 
