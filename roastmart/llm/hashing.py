@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterable
 
 import numpy as np
+import xxhash
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -19,3 +20,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def word_hashes(words: Iterable[str], n: int) -> np.ndarray:
     """The same 32-bit number for the same word in every process."""
     return np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.uint32, n)
+
+
+def wide_word_hashes(words: Iterable[str], n: int) -> np.ndarray:
+    """As ``word_hashes``, with signed 64-bit numbers, which whole vocabularies share without clashes."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, n).view(np.int64)
