@@ -52,13 +52,14 @@ class Pieces:
             self.reach[name[:2]] = max(len(name), self.reach.get(name[:2], 0))
         #: Whether pieces hold spaces only in front, so that words can be encoded one by one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids)
-        self.words: dict[str, list[int]] = {}
+        # Nothing after a gap is a last space.
+        self.words: dict[str, list[int]] = {"": self.ids.get(SPACE, [])}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.wall = len(self.model.encode(WALL))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; frequent words are looked up."""
-        if not self.by_word:
+        if not text or not self.by_word:
             return self.model.encode(text)
         out: list[int] = []
         for word in GAP.split(text):
