@@ -15,9 +15,9 @@ them each chunk traces its own pieces back, independently of the others.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,6 @@ SPACE = "▁"
 WALL = ""
 CHUNK = 1 << 16
 CACHE = 1 << 18
-GAP = re.compile(r"(?<=[^ ]) ")
 
 #: A piece across an edge: where it starts and ends, counted from the edge.  (0, 0) at the start of a text.
 Edge = tuple[int, int]
@@ -50,26 +49,13 @@ class Pieces:
         self.reach: dict[str, int] = {}
         for name in self.ids:
             self.reach[name[:2]] = max(len(name), self.reach.get(name[:2], 0))
-        #: Whether pieces hold spaces only in front, so that words can be encoded one by one.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids)
-        # Nothing after a gap is a last space.
-        self.words: dict[str, list[int]] = {"": self.ids.get(SPACE, [])}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.wall = len(self.model.encode(WALL))
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text; frequent words are looked up."""
-        if not text or not self.by_word:
-            return self.model.encode(text)
-        out: list[int] = []
-        for word in GAP.split(text):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.model.encode(word)
-                if len(self.words) < CACHE and len(word) < 40:
-                    self.words[word] = ids
-            out += ids
-        return out
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, a few texts at a time."""
+        groups = (self.model.encode(texts[i : i + 200], num_threads=1) for i in range(0, len(texts), 200))
+        return [np.array(ids, np.int32) for group in groups for ids in group]
 
     def decode(self, ids: list[int], first: bool = True) -> str:
         """The text of ids; those after the ``first`` chunk keep a leading space."""
@@ -185,7 +171,7 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([pieces().encode(t) if t else [] for t in texts], dtype=object)
+            yield pd.Series(pieces().encode([t or "" for t in texts]), dtype=object)
 
     matrix_type = "array<struct<a:int,b:int,c:int,d:int>>"
 
@@ -218,7 +204,7 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     chunks = chunks.select(
         *kept, "text_key", "piece_chunk", F.substr("marked", start + 1, F.lit(chunk + 2 * margin)).alias("part"),
         (begin - start).alias("begin"), (F.least(begin + chunk, F.length("marked")) - start).alias("end"),
-    ).repartition("text_key", "piece_chunk")
+    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_key", "piece_chunk")
     matrices = chunks.dropDuplicates(["text_key", "piece_chunk"]).select("text_key", "piece_chunk", matrix("part", "begin", "end").alias("matrix"))
     ways = matrices.groupBy("text_key").applyInPandas(combine, "text_key string, piece_chunk int, a int, b int, c int, d int")
     long = chunks.join(ways, ["text_key", "piece_chunk"]).select(*kept, "piece_chunk", traced("part", "begin", "end", F.struct("a", "b", "c", "d")).alias("token_ids"))
@@ -233,7 +219,7 @@ def decoded_column(spark: SparkSession, model: bytes):
     def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         pieces = Pieces(shared.value)
         for ids, chunk in batches:
-            yield pd.Series([pieces.decode([int(i) for i in row], k == 0) for row, k in zip(ids, chunk, strict=True)], dtype=object)
+            yield pd.Series([pieces.decode(row.tolist(), k == 0) for row, k in zip(ids, chunk, strict=True)], dtype=object)
 
     return of
 
