@@ -19,7 +19,9 @@ from roastmart.operators.checks import split_by_reasons
 from roastmart.operators.conform import (
     Star,
     build_dimensions,
+    clean_inventory,
     clean_receipts,
+    clean_targets,
     compact_fact_sales,
     expand_multiplicity,
     fact_inventory,
@@ -340,11 +342,11 @@ def dimension_key_versions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.dimension_key_versions(build_dimensions(_clean(spark, tables_dir)))
 
 
-def _quarantine_job(spark: SparkSession, tables_dir: str, table: str, check, clean_columns, out_columns):
+def _quarantine_job(spark: SparkSession, tables_dir: str, table: str, check, write_clean, out_columns):
     """Write valid rows to the clean zone and rejected rows to a quarantine table; return the quarantine."""
     root = _root(spark, f"validate-{table}")
     valid, rejected = split_by_reasons(check(read_table(spark, tables_dir, table)))
-    replace_table(valid.select(*clean_columns), mart.zone_path(root, "clean", table))
+    write_clean(valid, root)
     path = mart.zone_path(root, "quarantine", table)
     replace_table(rejected, path)
     return spark.read.parquet(path).select(*out_columns)
@@ -352,21 +354,21 @@ def _quarantine_job(spark: SparkSession, tables_dir: str, table: str, check, cle
 
 def validate_receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantine_job(
-        spark, tables_dir, RECEIPTS, quality.check_receipt_lines, schemas.RECEIPT_COLUMNS,
+        spark, tables_dir, RECEIPTS, quality.check_receipt_lines, mart.write_clean_receipts,
         ["transactionno", "transactiondate", "transactiontime", "productno", "reasons"],
     )
 
 
 def validate_inventory_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantine_job(
-        spark, tables_dir, INVENTORY, quality.check_inventory_rows, schemas.INVENTORY_COLUMNS,
+        spark, tables_dir, INVENTORY, quality.check_inventory_rows, mart.write_clean_inventory,
         ["salesoutletno", "productno", "transactiondate", "reasons"],
     )
 
 
 def validate_target_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantine_job(
-        spark, tables_dir, TARGETS, quality.check_target_rows, schemas.TARGET_COLUMNS,
+        spark, tables_dir, TARGETS, quality.check_target_rows, mart.write_clean_targets,
         ["salesoutletno", "monthyear", "reasons"],
     )
 
@@ -376,6 +378,20 @@ def check_feed_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.missing_uploads(expected, read_table(spark, tables_dir, LANDING))
 
 
+def outlet_staffing_by_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlets.outlet_staffing_by_daypart(read_table(spark, tables_dir, RECEIPTS))
+
+
+def query_conformed_tables_job(spark: SparkSession, tables_dir: str, statement: str = mart.WASTE_BY_NEIGHBOURHOOD) -> DataFrame:
+    """Any SELECT statement over the conformed tables; by default bakery waste per neighbourhood and month."""
+    clean = _clean(spark, tables_dir)
+    dims = build_dimensions(clean)
+    facts = mart.build_facts(
+        clean, clean_inventory(read_table(spark, tables_dir, INVENTORY)), clean_targets(read_table(spark, tables_dir, TARGETS)), dims
+    )
+    return mart.query_conformed_tables(spark, dict([*dims.items(), *facts]), statement)
+
+
 # --- models -----------------------------------------------------------------------------------
 
 def pastry_waste_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from roastmart.functions.keys import content_key, day_text, surrogate_id
 
 def strict_int(text: Column) -> Column:
     """Text of an optional sign and digits as an int; anything else, or an overflow, is NULL."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def dimension(df: DataFrame, columns: Sequence[Column | str], key: str, id_name: str) -> DataFrame:
@@ -155,11 +155,20 @@ def compact_fact_sales(clean_receipts: DataFrame, dims: Dimensions) -> DataFrame
     return compact.select(*schemas.FACT_SALES_COLUMNS, MULTIPLICITY)
 
 
-def expand_multiplicity(compact: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One physical row per unit of ``multiplicity``; the repeats are identical."""
-    return compact.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col(MULTIPLICITY).cast("int")))).select(
-        *columns
-    )
+def expand_multiplicity(compact: DataFrame, columns: Sequence[str], rows_per_task: int = 2_000_000) -> DataFrame:
+    """One physical row per unit of ``multiplicity``; the repeats are identical.
+
+    A few lines may stand for most of the rows.  They are cut into shares of at most
+    ``rows_per_task / 20`` rows, and the shares dealt to as many tasks as the total needs.
+    """
+    share = max(1, rows_per_task // 20)
+    total = compact.agg(F.sum(MULTIPLICITY)).first()[0] or 0
+    repeats = F.col(MULTIPLICITY)
+    if total > rows_per_task:
+        shares = F.sequence(F.lit(0), F.ceil(repeats / share) - 1)
+        compact = compact.withColumn("__share", F.explode(shares)).repartition(-(-total // rows_per_task))
+        repeats = F.least(F.lit(share), repeats - F.col("__share") * share)
+    return compact.select(*columns, F.explode(F.array_repeat(F.lit(0), repeats.cast("int")))).select(*columns)
 
 
 def fact_sales(clean_receipts: DataFrame, dims: Dimensions) -> DataFrame:

@@ -8,7 +8,7 @@ units, as the reports have always labelled them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ NULL_TEXT = "NULL"
 
 
 def _age(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("age", F.col("year") - F.col("birthyear"))
+    return lines.withColumn("age", F.try_subtract("year", "birthyear"))
 
 
 def customer_age(star: Star) -> DataFrame:
@@ -50,7 +50,7 @@ GROUP BY 2
 """)
 
 
-def customer_age_groups(star: Star, bands: Sequence = REPORT_AGE_BANDS) -> DataFrame:
+def customer_age_groups(star: Star, bands: Mapping[int, str] = REPORT_AGE_BANDS) -> DataFrame:
     """Lines per age band, most first; the default bands are the report's overlapping ones."""
     lines = _age(star_lines(star, {"customer": ["birthyear"], "date": ["year"]}))
     return (
@@ -180,7 +180,7 @@ GROUP BY c.gender
 """)
 
 
-def purchases_by_age_group(star: Star, bands: Sequence = REPORT_AGE_BANDS) -> DataFrame:
+def purchases_by_age_group(star: Star, bands: Mapping[int, str] = REPORT_AGE_BANDS) -> DataFrame:
     """Lines, units and transactions per age band."""
     lines = _age(star_lines(star, {"customer": ["birthyear"], "date": ["year"]}))
     return (
@@ -238,7 +238,7 @@ GROUP BY 3, 4
 """)
 
 
-def purchases_by_age_category(star: Star, bands: Sequence = REPORT_AGE_BANDS) -> DataFrame:
+def purchases_by_age_category(star: Star, bands: Mapping[int, str] = REPORT_AGE_BANDS) -> DataFrame:
     """Units and lines per age band and product category."""
     lines = _age(
         star_lines(star, {"customer": ["birthyear"], "date": ["year"], "product": ["productcategory"]})

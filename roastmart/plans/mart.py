@@ -6,7 +6,7 @@ Storage layout under a root folder::
     <root>/conform/<dimension or fact name>        Parquet, replaced in full on each build
     <root>/star/{fact,dim_*}                       the compact star the reports read
     <root>/reports<dd-MM-yyyy>/<report>/<sheet>    CSV with a header row
-    <root>/_stages/<stage>                         markers of finished stages
+    <root>/_stages/<run date>/<stage>              markers of finished stages
 
 Clean writes append; conform and report writes replace, so rerunning them
 leaves identical tables.  The daily refresh runs the stages in order and marks
@@ -21,10 +21,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roastmart import schemas
 from roastmart.operators.conform import (
-    MULTIPLICITY,
     Dimensions,
     Star,
     build_dimensions,
@@ -32,8 +32,8 @@ from roastmart.operators.conform import (
     clean_receipts,
     clean_targets,
     compact_fact_sales,
-    expand_multiplicity,
     fact_inventory,
+    fact_sales,
     fact_sales_target,
 )
 from roastmart.plans.customers import CUSTOMER_SHEETS, customer_report
@@ -89,18 +89,24 @@ def write_clean_targets(raw_targets: DataFrame, root: str) -> str:
     return path
 
 
+def _read_clean(spark: SparkSession, path: str, fields: list, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A clean table with its known schema, so that one without any rows can be read too."""
+    feed = T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+    return spark.read.schema(transform(spark.createDataFrame([], feed)).schema).parquet(path)
+
+
 def read_clean_receipts(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(zone_path(root, "clean", "receipts"))
+    df = _read_clean(spark, zone_path(root, "clean", "receipts"), schemas.RECEIPT_FIELDS, clean_receipts)
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.CLEAN_RECEIPT_COLUMNS)
 
 
 def read_clean_inventory(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(zone_path(root, "clean", "inventory"))
+    df = _read_clean(spark, zone_path(root, "clean", "inventory"), schemas.INVENTORY_FIELDS, clean_inventory)
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.INVENTORY_COLUMNS, "date")
 
 
 def read_clean_targets(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(zone_path(root, "clean", "targets")).select(*schemas.TARGET_COLUMNS)
+    return _read_clean(spark, zone_path(root, "clean", "targets"), schemas.TARGET_FIELDS, clean_targets).select(*schemas.TARGET_COLUMNS)
 
 
 def ingest_raw_feeds(spark: SparkSession, feeds: dict[str, str], root: str) -> DataFrame:
@@ -166,7 +172,7 @@ def conform_dimensions(spark: SparkSession, clean: DataFrame, root: str) -> Data
 def build_facts(
     clean: DataFrame, inventory: DataFrame, targets: DataFrame, dims: Dimensions
 ) -> list[tuple[str, DataFrame]]:
-    sales = expand_multiplicity(compact_fact_sales(clean, dims), schemas.FACT_SALES_COLUMNS)
+    sales = fact_sales(clean, dims)
     return [
         ("fact_sales", sales),
         ("fact_sales_target", fact_sales_target(targets, dims)),
@@ -201,6 +207,33 @@ def conform_facts(
     return fact_stats(spark, root)
 
 
+# --- SQL over the conformed tables -----------------------------------------------------------
+
+# Bakery waste per neighbourhood and month.  A stock row counts once in each, however many
+# attribute versions its outlet and date have.
+WASTE_BY_NEIGHBOURHOOD = """
+WITH stock AS (SELECT DISTINCT inventory_id, salesoutlet_id, date_id, waste FROM fact_inventory),
+placed AS (
+    SELECT DISTINCT s.inventory_id, s.waste, o.neighbourhood, d.year, d.monthno
+    FROM stock s JOIN dim_outlet o ON s.salesoutlet_id = o.salesoutlet_id JOIN dim_date d ON s.date_id = d.date_id
+)
+SELECT neighbourhood, year, monthno, COUNT(*) AS stock_rows, SUM(waste) AS wasted
+FROM placed GROUP BY neighbourhood, year, monthno
+"""
+
+
+def register_conformed_tables(tables: dict[str, DataFrame]) -> None:
+    """Open the conformed tables to SQL in this session under their names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def query_conformed_tables(spark: SparkSession, tables: dict[str, DataFrame], statement: str = WASTE_BY_NEIGHBOURHOOD) -> DataFrame:
+    """The result of any SELECT statement over the eight conformed tables."""
+    register_conformed_tables(tables)
+    return spark.sql(statement)
+
+
 # --- star for reports -----------------------------------------------------------------------
 
 def stage_star(spark: SparkSession, clean: DataFrame, root: str) -> Star:
@@ -212,16 +245,13 @@ def stage_star(spark: SparkSession, clean: DataFrame, root: str) -> Star:
     dims = build_dimensions(clean)
     for name, df in dims.items():
         replace_table(df, zone_path(root, "star", name))
-    stored = read_dimensions(spark, root, zone="star")
-    replace_table(compact_fact_sales(clean, stored), zone_path(root, "star", "fact"))
-    return Star(fact=spark.read.parquet(zone_path(root, "star", "fact")), dims=stored)
+    replace_table(compact_fact_sales(clean, read_dimensions(spark, root, zone="star")), zone_path(root, "star", "fact"))
+    return read_star(spark, root)
 
 
-def star_from_conform_zone(spark: SparkSession, root: str) -> Star:
-    """The star over stored conformed tables: identical fact rows are grouped into a multiplicity."""
-    fact = spark.read.parquet(zone_path(root, "conform", "fact_sales"))
-    compact = fact.groupBy(*schemas.FACT_SALES_COLUMNS).agg(F.count(F.lit(1)).alias(MULTIPLICITY))
-    return Star(fact=compact, dims=read_dimensions(spark, root))
+def read_star(spark: SparkSession, root: str) -> Star:
+    """The star that ``stage_star`` wrote."""
+    return Star(fact=spark.read.parquet(zone_path(root, "star", "fact")), dims=read_dimensions(spark, root, zone="star"))
 
 
 REPORTS: dict[str, Callable[[Star], list[tuple[str, DataFrame]]]] = {
@@ -273,7 +303,8 @@ def daily_mart_refresh(
 
     Returns one row per table written (zone, name, rows), or no rows when an input
     feed is missing.  Each stage starts after the previous one finished; a finished
-    stage is never repeated, and the conform and report stages replace their tables.
+    stage is not repeated for the same ``run_date``, and the conform and report stages
+    replace their tables.  Every run date adds its feeds to the clean zone.
     """
     schema = "zone string, name string, rows bigint"
     if not feeds_present(spark, feeds):
@@ -288,7 +319,7 @@ def daily_mart_refresh(
         def load(read=read, write=write, feed=feed) -> None:
             write(read(spark, feeds[feed]), root)
 
-        run_stage(spark, root, f"clean_{feed}", load)
+        run_stage(spark, root, f"{day}/clean_{feed}", load)
 
     def conform_dims() -> None:
         write_dimensions(build_dimensions(read_clean_receipts(spark, root)), root)
@@ -301,19 +332,19 @@ def daily_mart_refresh(
         for name, df in facts:
             replace_table(df, zone_path(root, "conform", name))
 
-    run_stage(spark, root, "conform_dimensions", conform_dims)
-    run_stage(spark, root, "conform_facts", conform_all_facts)
+    run_stage(spark, root, f"{day}/conform_dimensions", conform_dims)
+    run_stage(spark, root, f"{day}/conform_facts", conform_all_facts)
+    run_stage(spark, root, f"{day}/star", lambda: stage_star(spark, read_clean_receipts(spark, root), root))
 
     sheet_counts: list[DataFrame] = []
 
     def bundle(report: str) -> Callable[[], None]:
         def go() -> None:
-            star = star_from_conform_zone(spark, root)
-            export_bundle(spark, star, report, root, day).count()
+            export_bundle(spark, read_star(spark, root), report, root, day).count()
         return go
 
     for report in REPORTS:
-        run_stage(spark, root, f"report_{report}", bundle(report))
+        run_stage(spark, root, f"{day}/report_{report}", bundle(report))
 
     clean_counts = [
         read_clean_receipts(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(

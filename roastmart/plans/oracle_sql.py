@@ -44,18 +44,13 @@ def daypart_sql(col: str) -> str:
 
 def report_age_band_sql(age: str) -> str:
     return (
-        f"CASE WHEN {age} IS NULL THEN 'NO INFO' WHEN {age} < 20 THEN 'UNDER 20' "
-        f"WHEN {age} BETWEEN 20 AND 30 THEN '20-30' WHEN {age} BETWEEN 30 AND 40 THEN '30-40' "
-        f"WHEN {age} BETWEEN 40 AND 50 THEN '40-50' WHEN {age} > 20 THEN 'OVER 60' END"
+        f"CASE WHEN {age} IS NULL THEN 'NO INFO' WHEN {age} >= 51 THEN 'OVER 60' WHEN {age} >= 41 THEN '40-50' "
+        f"WHEN {age} >= 31 THEN '30-40' WHEN {age} >= 20 THEN '20-30' ELSE 'UNDER 20' END"
     )
 
 
 def ten_year_age_band_sql(age: str) -> str:
-    return (
-        f"CASE WHEN {age} IS NULL THEN 'NO INFO' WHEN {age} < 20 THEN 'UNDER 20' "
-        f"WHEN {age} <= 30 THEN '20-30' WHEN {age} <= 40 THEN '30-40' "
-        f"WHEN {age} <= 50 THEN '40-50' WHEN {age} <= 60 THEN '50-60' ELSE 'OVER 60' END"
-    )
+    return f"CASE WHEN {age} BETWEEN 51 AND 60 THEN '50-60' ELSE {report_age_band_sql(age)} END"
 
 
 # The star schema over the raw receipts, as common table expressions.
@@ -113,7 +108,3 @@ fact_sales AS (
 def with_star(body: str) -> str:
     """A statement whose body may refer to the star's tables."""
     return f"WITH {STAR_CTES.strip()}\n{body.strip()}"
-
-
-# Distinct raw receipt rows (exported copies counted once).
-RECEIPT_ROWS_CTE = "receipt_rows AS (SELECT DISTINCT * FROM receipt_lines)"

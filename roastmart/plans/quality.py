@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from roastmart import schemas
 from roastmart.functions.keys import day_text
-from roastmart.operators.checks import blank, split_by_reasons, with_reasons
+from roastmart.operators.checks import blank, with_reasons
 from roastmart.operators.conform import Dimensions
 from roastmart.plans.outlets import MONTH_LABEL_PATTERN
 
 # A transaction time: hour 00-24, minutes and seconds 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]\z"
 # A typed waste percentage: digits, optionally a dot and digits, optional spaces, then %.
-PERCENT_PATTERN = r"^[0-9]+(\.[0-9]+)? *%$"
+PERCENT_PATTERN = r"^[0-9]+(\.[0-9]+)? *%\z"
 
 
 def check_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
@@ -70,21 +70,6 @@ def check_target_rows(outlet_goals: DataFrame) -> DataFrame:
     return with_reasons(outlet_goals, rules)
 
 
-def receipt_quarantine(receipt_lines: DataFrame) -> DataFrame:
-    _, rejected = split_by_reasons(check_receipt_lines(receipt_lines))
-    return rejected.select("transactionno", "transactiondate", "transactiontime", "productno", "reasons")
-
-
-def inventory_quarantine(pastry_stock: DataFrame) -> DataFrame:
-    _, rejected = split_by_reasons(check_inventory_rows(pastry_stock))
-    return rejected.select("salesoutletno", "productno", "transactiondate", "reasons")
-
-
-def target_quarantine(outlet_goals: DataFrame) -> DataFrame:
-    _, rejected = split_by_reasons(check_target_rows(outlet_goals))
-    return rejected.select("salesoutletno", "monthyear", "reasons")
-
-
 VALIDATE_RECEIPT_LINES_SQL = """
 WITH checked AS (
     SELECT transactionno, transactiondate, transactiontime, productno, list_filter([

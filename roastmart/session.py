@@ -15,11 +15,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local folder only when unset."""
+    """The session's checkpoint folder; set to a fresh local folder only when unset.
+
+    A session on a cluster must name the folder itself: executors do not share local disks.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roastmart-"))
         current = sc.getCheckpointDir()
     return current

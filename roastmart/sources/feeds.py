@@ -12,12 +12,8 @@ RECEIPTS = "receipt_lines"
 INVENTORY = "pastry_stock"
 TARGETS = "outlet_goals"
 LANDING = "landed_files"
-
-FEED_FIELDS = {
-    "receipts": schemas.RECEIPT_FIELDS,
-    "inventory": schemas.INVENTORY_FIELDS,
-    "targets": schemas.TARGET_FIELDS,
-}
+# Columns that a file of a feed may have beyond those of the first file read.
+SPARE_COLUMNS = 16
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -51,7 +47,7 @@ def bind_by_name(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFr
             # A quoted empty field reads as empty text; the feed means no value.
             out.append(F.when(value != "", value).alias(name))
         elif isinstance(dtype, T.IntegerType):
-            out.append(F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(dtype)).alias(name))
+            out.append(F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast(dtype)).alias(name))
         else:
             out.append(value.try_cast(dtype).alias(name))
     return raw.select(*out)
@@ -70,15 +66,41 @@ def csv_options(reader):
 
 
 def read_feed(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
-    """Read a raw CSV feed with a fixed schema, binding columns by header name in any case or order.
+    """Read a raw CSV feed with a fixed schema, binding each file's columns by its own header.
 
-    All values are read as text first (a schema given to the CSV reader would bind by
-    position), then cast by name.  An empty field reads as NULL; the text ``NULL`` is kept.
+    Files of one folder may order, spell in capitals or leave out columns differently.  All
+    values are read as text by position; a file's header row says which column each position
+    is.  Files mostly share a few layouts, so every layout is one plain selection.  An empty
+    field reads as NULL; the text ``NULL`` is kept.
     """
-    names = header_names(spark, path)
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = csv_options(spark.read).schema(text_schema).csv(path)
-    return bind_by_name(raw, fields)
+    names = [name.lower() for name, _ in fields]
+    width = max(len(names), len(header_names(spark, path))) + SPARE_COLUMNS
+    cells = [f"_c{i}" for i in range(width)]
+    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cells])
+    rows = csv_options(spark.read).option("header", False).schema(text_schema).csv(path)
+    rows = rows.select("*", F.col("_metadata.file_path").alias("__file"))
+    labels = F.transform(F.array(*cells), lambda c: F.lower(F.trim(c)))
+    known = F.array(*[F.lit(n) for n in names])
+    # A row counts as a header when its first value and most others are column names.
+    is_header = F.coalesce(F.lower(F.trim("_c0")).isin(names), F.lit(False)) & (
+        F.size(F.array_intersect(labels, known)) * 2 > F.least(F.lit(len(names)), F.size(F.array_compact(labels)))
+    )
+    headers = rows.where(is_header).select("__file", labels.alias("__layout")).distinct()
+    layouts = [r[0] for r in headers.select("__layout").distinct().collect()]
+    data = rows.where(~is_header)
+    if len(layouts) > 1:
+        data = data.join(headers, "__file")
+    parts = []
+    for layout in layouts:
+        own = data.where(F.col("__layout") == F.array(*[F.lit(c) for c in layout])) if len(layouts) > 1 else data
+        held = [F.col(f"_c{layout.index(n)}").alias(n) for n in names if n in layout]
+        parts.append(bind_by_name(own.select(*held), fields))
+    if not parts:
+        return bind_by_name(rows.select().limit(0), fields)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_receipt_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -106,8 +128,8 @@ def discover_schema(spark: SparkSession, path: str, fmt: str, dataset: str | Non
         partitions: set[str] = set()
     elif fmt == "parquet":
         df = spark.read.option("mergeSchema", True).parquet(path)
-        file_columns = set(spark.read.parquet(*df.inputFiles()[:1]).columns) if df.inputFiles() else set()
-        partitions = {c for c in df.columns if c not in file_columns}
+        one = df.select("_metadata.file_path").first()
+        partitions = set(df.columns) - set(spark.read.parquet(one[0]).columns) if one else set()
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     rows = [

@@ -19,10 +19,10 @@ MONTHLY_FEED = "sales_target"
 
 # A landing key: landing/<feed>/<day or month>/outlet-<digits>.csv
 LANDING_KEY_PATTERN = (
-    r"^landing/(sales_reciept|pastry_inventory|sales_target)/([^/]+)/outlet-[0-9]+\.csv$"
+    r"^landing/(sales_reciept|pastry_inventory|sales_target)/([^/]+)/outlet-[0-9]+\.csv\z"
 )
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def expected_uploads(receipt_lines: DataFrame, feeds: Sequence[str] = DAILY_FEEDS) -> DataFrame:

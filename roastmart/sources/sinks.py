@@ -49,8 +49,8 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+# Values are written as they are, spaces around them included.
+SHEET_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def report_folder(root: str, name: str, run_date: str) -> str:
@@ -71,7 +71,7 @@ def export_report(
     counts = []
     for position, (sheet, df) in enumerate(tables, start=1):
         path = f"{folder}/{sheet}"
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        df.write.mode("overwrite").options(**SHEET_FORMAT).csv(path)
         counts.append(
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .csv(path)
