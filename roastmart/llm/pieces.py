@@ -51,15 +51,23 @@ class Pieces:
             self.reach[name[:2]] = max(len(name), self.reach.get(name[:2], 0))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.wall = len(self.model.encode(WALL))
+        #: What an id stands for by itself; empty for special ones and the bytes of longer characters.
+        self.plain = [name.replace(SPACE, " ") if not special[i] else "" for i, name in enumerate(names)]
+        for i in filter(self.model.is_byte, range(len(names))):
+            self.plain[i] = chr(int(names[i][1:-1], 16)) if int(names[i][1:-1], 16) < 128 else ""
+        self.bound = np.array([not text for text in self.plain])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, a few texts at a time."""
         groups = (self.model.encode(texts[i : i + 200], num_threads=1) for i in range(0, len(texts), 200))
         return [np.array(ids, np.int32) for group in groups for ids in group]
 
-    def decode(self, ids: list[int], first: bool = True) -> str:
+    def decode(self, ids: np.ndarray, first: bool = True) -> str:
         """The text of ids; those after the ``first`` chunk keep a leading space."""
-        return self.model.decode(ids if first else [*self.ids[SPACE], *ids])
+        if self.bound[ids].any():
+            return self.model.decode(ids.tolist() if first else [*self.ids[SPACE], *ids.tolist()])
+        text = "".join(map(self.plain.__getitem__, ids.tolist()))
+        return text[1:] if first and text[:1] == " " else text
 
     def ids_of(self, piece: str) -> list[int]:
         return self.ids.get(piece) or self.model.encode(WALL + piece)[self.wall :]
@@ -219,7 +227,7 @@ def decoded_column(spark: SparkSession, model: bytes):
     def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         pieces = Pieces(shared.value)
         for ids, chunk in batches:
-            yield pd.Series([pieces.decode(row.tolist(), k == 0) for row, k in zip(ids, chunk, strict=True)], dtype=object)
+            yield pd.Series([pieces.decode(row, k == 0) for row, k in zip(ids, chunk, strict=True)], dtype=object)
 
     return of
 
