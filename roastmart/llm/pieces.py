@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,11 @@ SPACE = "▁"
 #: A private character that is in no vocabulary, so nothing merges with it.
 WALL = ""
 CHUNK = 1 << 16
-CACHE = 1 << 18
+CACHE = 1 << 17
+
+#: Texts that a task handles at a time as Python objects.
+FEW = 100
+IDS = pa.list_(pa.int32())
 
 #: A piece across an edge: where it starts and ends, counted from the edge.  (0, 0) at the start of a text.
 Edge = tuple[int, int]
@@ -57,10 +62,12 @@ class Pieces:
             self.plain[i] = chr(int(names[i][1:-1], 16)) if int(names[i][1:-1], 16) < 128 else ""
         self.bound = np.array([not text for text in self.plain])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, a few texts at a time."""
-        groups = (self.model.encode(texts[i : i + 200], num_threads=1) for i in range(0, len(texts), 200))
-        return [np.array(ids, np.int32) for group in groups for ids in group]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, a few texts at a time; a missing text has none."""
+        found = [pa.array([], IDS)]
+        for i in range(0, len(texts), FEW):
+            found.append(pa.array(self.model.encode([t or "" for t in texts.slice(i, FEW).to_pylist()], num_threads=1), IDS))
+        return pa.concat_arrays(found)
 
     def decode(self, ids: np.ndarray, first: bool = True) -> str:
         """The text of ids; those after the ``first`` chunk keep a leading space."""
@@ -176,10 +183,10 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
             held["it"] = Pieces(shared.value)
         return held["it"]
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(pieces().encode([t or "" for t in texts]), dtype=object)
+            yield pieces().encode(texts)
 
     matrix_type = "array<struct<a:int,b:int,c:int,d:int>>"
 
@@ -223,11 +230,16 @@ def decoded_column(spark: SparkSession, model: bytes):
     """A function from ``token_ids`` and ``piece_chunk`` to the text they stand for."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf(T.StringType())
-    def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.StringType())
+    def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
         for ids, chunk in batches:
-            yield pd.Series([pieces.decode(row, k == 0) for row, k in zip(ids, chunk, strict=True)], dtype=object)
+            values, edges = ids.values.to_numpy(), ids.offsets.to_numpy()
+            first = (chunk.to_numpy(zero_copy_only=False) == 0).tolist()
+            found = [pa.array([], pa.string())]
+            for i in range(0, len(ids), FEW):
+                found.append(pa.array([pieces.decode(values[edges[k] : edges[k + 1]], first[k]) for k in range(i, min(i + FEW, len(ids)))], pa.string()))
+            yield pa.concat_arrays(found)
 
     return of
 
