@@ -28,7 +28,7 @@ from roastmart.operators.conform import (
     fact_sales_target,
     star_from_receipts,
 )
-from roastmart.plans import customers, employees, inventory, mart, models, outlets, quality, sales
+from roastmart.plans import baskets, customers, employees, inventory, mart, models, outlets, quality, sales
 from roastmart.session import new_run_root
 from roastmart.sources import landing
 from roastmart.sources.feeds import INVENTORY, LANDING, RECEIPTS, TARGETS, read_table
@@ -382,6 +382,14 @@ def outlet_staffing_by_daypart_job(spark: SparkSession, tables_dir: str) -> Data
     return outlets.outlet_staffing_by_daypart(read_table(spark, tables_dir, RECEIPTS))
 
 
+def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(read_table(spark, tables_dir, RECEIPTS))
+
+
+def customer_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.customer_cohort_retention(read_table(spark, tables_dir, RECEIPTS))
+
+
 def query_conformed_tables_job(spark: SparkSession, tables_dir: str, statement: str = mart.WASTE_BY_NEIGHBOURHOOD) -> DataFrame:
     """Any SELECT statement over the conformed tables; by default bakery waste per neighbourhood and month."""
     clean = _clean(spark, tables_dir)
