@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ RECEIPTS = "receipt_lines"
 INVENTORY = "pastry_stock"
 TARGETS = "outlet_goals"
 LANDING = "landed_files"
-# Columns that a file of a feed may have beyond those of the first file read.
+# Columns that a file of a feed may have beyond those of the first file read before it is read anew.
 SPARE_COLUMNS = 16
 
 
@@ -65,38 +65,61 @@ def csv_options(reader):
     )
 
 
+def text_cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
+    """The first ``width`` cells of every row as text, ``_c0`` and on, and the row's ``__file``; ``header`` leaves out first rows."""
+    text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
+    rows = csv_options(spark.read).option("header", header).schema(text_schema).csv(path)
+    return rows.select("*", F.col("_metadata.file_path").alias("__file"))
+
+
+def labels(width: int) -> Column:
+    """The cells of a row as column names are compared."""
+    return F.transform(F.array(*[f"_c{i}" for i in range(width)]), lambda c: F.lower(F.trim(c)))
+
+
+def file_headers(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first row of every file: ``__file`` and its ``__layout``, the column name of each cell."""
+    rows = text_cells(spark, path, width, header=False).withColumn("__row", F.monotonically_increasing_id())
+    # One task reads a file with multi-line values from start to end, so its first row has the least number.
+    return rows.groupBy("__file").agg(F.min_by(labels(width), "__row").alias("__layout"))
+
+
 def read_feed(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Read a raw CSV feed with a fixed schema, binding each file's columns by its own header.
 
     Files of one folder may order, spell in capitals or leave out columns differently.  All
-    values are read as text by position; a file's header row says which column each position
-    is.  Files mostly share a few layouts, so every layout is one plain selection.  An empty
-    field reads as NULL; the text ``NULL`` is kept.
+    values are read as text by position; a file's first row says which column each position
+    is.  Columns that the schema does not know may stand anywhere.  A file whose first row
+    names no columns of the schema is an error.  Files mostly share a few layouts, so every
+    layout is one plain selection.  An empty field reads as NULL; the text ``NULL`` is kept.
     """
     names = [name.lower() for name, _ in fields]
     width = max(len(names), len(header_names(spark, path))) + SPARE_COLUMNS
-    cells = [f"_c{i}" for i in range(width)]
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cells])
-    rows = csv_options(spark.read).option("header", False).schema(text_schema).csv(path)
-    rows = rows.select("*", F.col("_metadata.file_path").alias("__file"))
-    labels = F.transform(F.array(*cells), lambda c: F.lower(F.trim(c)))
-    known = F.array(*[F.lit(n) for n in names])
-    # A row counts as a header when its first value and most others are column names.
-    is_header = F.coalesce(F.lower(F.trim("_c0")).isin(names), F.lit(False)) & (
-        F.size(F.array_intersect(labels, known)) * 2 > F.least(F.lit(len(names)), F.size(F.array_compact(labels)))
-    )
-    headers = rows.where(is_header).select("__file", labels.alias("__layout")).distinct()
+    headers = file_headers(spark, path, width)
+    # A header that fills the last cell may go on behind it.
+    while headers.where(F.element_at("__layout", -1).isNotNull()).head():
+        width *= 2
+        headers = file_headers(spark, path, width)
+    known = F.size(F.array_intersect("__layout", F.array(*[F.lit(n) for n in names])))
+    # Values are hardly ever column names, so a few names tell a header among any extra columns.
+    is_header = (known >= 3) | (known * 2 > F.size(F.array_compact("__layout")))
+    without = [r[0] for r in headers.where(~is_header).select("__file").sort("__file").limit(5).collect()]
+    if without:
+        raise ValueError(f"no header row with the feed's column names in {', '.join(without)}")
     layouts = [r[0] for r in headers.select("__layout").distinct().collect()]
-    data = rows.where(~is_header)
+    data = text_cells(spark, path, width, header=True)
     if len(layouts) > 1:
         data = data.join(headers, "__file")
     parts = []
     for layout in layouts:
-        own = data.where(F.col("__layout") == F.array(*[F.lit(c) for c in layout])) if len(layouts) > 1 else data
+        columns = F.array(*[F.lit(c) for c in layout])
+        own = data.where(F.col("__layout") == columns) if len(layouts) > 1 else data
+        # Joined exports repeat their header between the rows.
+        own = own.where(labels(width) != columns)
         held = [F.col(f"_c{layout.index(n)}").alias(n) for n in names if n in layout]
         parts.append(bind_by_name(own.select(*held), fields))
     if not parts:
-        return bind_by_name(rows.select().limit(0), fields)
+        return bind_by_name(data.select().limit(0), fields)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

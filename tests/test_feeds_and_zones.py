@@ -38,6 +38,26 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert found == sorted([*rows, ("1", "April 2024", 1, None, 3, None, 10)], key=str)
 
 
+def test_extra_columns_may_stand_anywhere(spark, tmp_path):
+    fields = schemas.TARGET_FIELDS
+    names = [n for n, _ in fields]
+    rows = [(str(i), "April 2024", i, 2, 3, 4, 10) for i in range(4)]
+    table = spark.createDataFrame(rows, schemas.struct_of(fields))
+    extra = [F.lit(f"x{i}").alias(f"extra {i}") for i in range(40)]
+    for i, columns in enumerate([names, ["export", *names], [*extra, *names[::-1]], ["export", *names[::-1], "export"]]):
+        write_csv(table.where(F.col("salesoutletno") == str(i)).withColumn("export", F.lit(7)).select(*columns), f"{tmp_path}/{i}")
+        assert list(map(tuple, read_feed(spark, f"{tmp_path}/{i}", fields).collect())) == [rows[i]]
+    assert sorted(map(tuple, read_feed(spark, f"{tmp_path}/*", fields).collect())) == rows
+
+
+def test_a_file_without_a_header_is_an_error(spark, tmp_path):
+    table = spark.createDataFrame([("1", "April 2024", 1, 2, 3, 4, 10)], schemas.struct_of(schemas.TARGET_FIELDS))
+    write_csv(table, str(tmp_path))
+    table.coalesce(1).write.mode("append").csv(str(tmp_path))
+    with pytest.raises(ValueError, match="no header row"):
+        read_feed(spark, str(tmp_path), schemas.TARGET_FIELDS)
+
+
 def test_feed_values_survive(spark, receipts, tmp_path):
     write_csv(receipts, str(tmp_path))
     read = read_receipt_feed(spark, str(tmp_path))
