@@ -5,7 +5,7 @@ article paths carry long texts with punctuation, menus and link lists short ones
 Per path, the text length and the punctuation per text node are aggregated, multiplied and
 smoothed along the page; paths above a share of the mean select the content nodes.  The
 article is the section that holds them, with its short headings and lines.  Elements that
-name themselves as something else (menus, footers, forms, adverts, comments) never count.
+name themselves as something else (menus, footers, forms, adverts, comments) do not count.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,12 +36,17 @@ SKIPPED = frozenset(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
-#: Words in ``class``, ``id`` or ``role`` by which page templates name what is not the article.
+#: Names in ``class``, ``id`` or ``role`` that page templates give to what is not the article.
 OTHER_PARTS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related replies search "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: What those names are combined with, as in ``cookie-notice`` or ``site-footer``.  States such as ``has-sidebar`` name no part.
+BESIDE = frozenset(
+    "area bar block bottom box buttons column container entry form global header icons inner item left links list main media page post posts primary "
+    "right secondary section site slot top unit wrap wrapper".split()
+)
 #: A start tag of the key's kind ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = ".,;:!?…。，、"
@@ -48,6 +54,13 @@ NAME = re.compile(r"[a-z]+")
 SMOOTHING = np.array([1, 4, 6, 4, 1]) / 16
 
 
+@lru_cache(1 << 14)
+def names_other_part(name: str) -> bool:
+    """Whether a whole class, id or role says that its element is not the article."""
+    words = NAME.findall(name)
+    return not OTHER_PARTS.isdisjoint(words) and all(w in OTHER_PARTS or w in BESIDE for w in words)
+
+
 class _Page(HTMLParser):
     """Collects text nodes with their tag path, block and enclosing elements."""
 
@@ -55,6 +68,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.paths: dict[tuple[int, str], int] = {}
         self.parent, self.tag = [0], [""]
+        #: Elements whose names say that they are not the article.
+        self.other: set[int] = set()
         # Open elements: tag, path, element number, whether skipped.
         self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
         self.count: dict[str, int] = defaultdict(int)
@@ -80,8 +95,9 @@ class _Page(HTMLParser):
         _, path, element, skipped = self.open[-1]
         if not skipped:
             inside = self.count["article"] or self.count["main"]
-            words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME.findall(v.lower())}
-            skipped = tag in SKIPPED or (tag == "header" and not inside) or (tag not in ("html", "body") and not OTHER_PARTS.isdisjoint(words))
+            skipped = tag in SKIPPED or (tag == "header" and not inside)
+            if tag not in ("html", "body") and any(names_other_part(name) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()):
+                self.other.add(len(self.tag))
         self.parent.append(element)
         self.tag.append(tag)
         self.count[tag] += 1
@@ -106,6 +122,31 @@ class _Page(HTMLParser):
             self.nodes.append((path, element, self.block, data))
 
 
+def _leave_out_other_parts(page: _Page) -> None:
+    """Drop the text of elements that name themselves as something else than the article.
+
+    A name does not count for an element around the article itself: one that holds most of
+    the text and a main heading, or nearly all text of a page without such a heading.
+    """
+    if not page.other:
+        return
+    size, heads = [0] * len(page.tag), [int(tag == "h1") for tag in page.tag]
+    for _, element, _, data in page.nodes:
+        if page.tag[element] != "a":
+            size[element] += len(data.strip())
+    for e in range(len(size) - 1, 0, -1):
+        size[page.parent[e]] += size[e]
+        heads[page.parent[e]] += heads[e]
+    # The nearest element around the article, or -1 in other parts.
+    around = [0] * len(size)
+    for e in range(1, len(size)):
+        top = around[e] = around[page.parent[e]]
+        if top >= 0 and e in page.other:
+            holds = size[e] > 0.5 * size[top] if heads[e] else size[e] > 0.8 * size[top] and not heads[top]
+            around[e] = e if holds else -1
+    page.nodes = [n for n in page.nodes if around[n[1]] >= 0]
+
+
 def _article(page: _Page) -> int:
     """The element that holds the content nodes, or -1 if there is none."""
     nodes = [n for n in page.nodes if not n[3].isspace()]
@@ -142,6 +183,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _leave_out_other_parts(page)
     top = _article(page)
     if top < 0:
         return ""
