@@ -4,7 +4,7 @@ A page's tag paths, from the root to each text, separate its article from the re
 article paths carry long texts with punctuation, menus and link lists short ones without.
 Per path, the text length and the punctuation per text node are aggregated, multiplied and
 smoothed along the page; paths above a share of the mean select the content nodes.  The
-article is the section that holds them, with its short headings and lines.  Elements that
+article is all sections that hold them, with their short headings and lines.  Elements that
 name themselves as something else (menus, footers, forms, adverts, comments) do not count.
 """
 
@@ -147,11 +147,19 @@ def _leave_out_other_parts(page: _Page) -> None:
     page.nodes = [n for n in page.nodes if around[n[1]] >= 0]
 
 
-def _article(page: _Page) -> int:
-    """The element that holds the content nodes, or -1 if there is none."""
+def _inside(page: _Page, tops: set[int]) -> list[bool]:
+    """Whether each element is one of ``tops`` or in one."""
+    inside = [e in tops for e in range(len(page.tag))]
+    for e in range(1, len(inside)):
+        inside[e] = inside[e] or inside[page.parent[e]]
+    return inside
+
+
+def _article(page: _Page) -> list[bool]:
+    """Whether the text of each element belongs to the article."""
     nodes = [n for n in page.nodes if not n[3].isspace()]
     if not nodes:
-        return -1
+        return _inside(page, set())
     path = np.array([n[0] for n in nodes])
     length = np.array([len(n[3]) for n in nodes], float)
     marks = np.array([sum(map(n[3].count, PUNCTUATION)) for n in nodes], float)
@@ -167,15 +175,28 @@ def _article(page: _Page) -> int:
         held[element] += n if yes else 0.0
     for e in range(len(held) - 1, 0, -1):
         held[page.parent[e]] += held[e]
-    # From the largest named article, or else the deepest element with most of the content.
-    named = [e for e, tag in enumerate(page.tag) if tag in ARTICLES and held[e]]
+    # All articles that the page marks, or else the deepest element with most of the content and the sections of the rest.
+    named = {e for e, tag in enumerate(page.tag) if tag in ARTICLES and held[e]}
     if named:
-        return max(named, key=lambda e: (held[e], -e))
+        return _inside(page, named)
+    linked = sum(n for (_, e, _, _), n in zip(nodes, length, strict=True) if page.tag[e] == "a")
+    if linked >= 0.5 * length.sum():
+        return _inside(page, set())
     best = max(e for e in range(len(held)) if held[e] >= 0.8 * held[0])
     while best and page.tag[best] not in SECTIONS:
         best = page.parent[best]
-    linked = sum(n for (_, e, _, _), n in zip(nodes, length, strict=True) if page.tag[e] == "a")
-    return best if linked < 0.5 * length.sum() else -1
+    inside, around = _inside(page, {best}), {0}
+    while best:
+        best = page.parent[best]
+        around.add(best)
+    rest = {e for (_, e, _, _), yes in zip(nodes, chosen, strict=True) if yes and not inside[e] and page.tag[e] != "a"}
+    tops = set()
+    for e in rest - around:
+        while page.tag[e] not in SECTIONS and page.parent[e] not in around:
+            e = page.parent[e]
+        tops.add(e)
+    # Of an element around them all, only its own text counts, not the menus beside them.
+    return [a or b or e in rest for e, (a, b) in enumerate(zip(inside, _inside(page, tops), strict=True))]
 
 
 def main_text(html: str | None) -> str:
@@ -184,13 +205,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     _leave_out_other_parts(page)
-    top = _article(page)
-    if top < 0:
-        return ""
-    inside = [False] * len(page.tag)
-    inside[top] = True
-    for e in range(top + 1, len(inside)):
-        inside[e] = inside[page.parent[e]]
+    inside = _article(page)
     blocks: dict[int, list[str]] = {}
     for _, element, block, data in page.nodes:
         if inside[element]:
