@@ -9,9 +9,12 @@ a template is not compared at all.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,21 +42,42 @@ TEMPLATES = [
             "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
             "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS "
             "IN THE SOFTWARE."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
             "that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies "
+                "this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available "
+                "at https://www.eclipse.org/legal/epl-2.0/"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
+#: Families of the GNU licences: identifier, name and versions.
+GNU = [("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2", "2.1", "3")), ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))]
+for _id, _name, _versions in GNU:
+    for _v in _versions:
+        _spdx = f"{_id}-{_v if '.' in _v else _v + '.0'}"
+        _terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+        TEMPLATES += [
+            (f"{_spdx}-only", f"This work is licensed under the GNU {_name} Public License, version {_v}."),
+            (f"{_spdx}-or-later", f"This work is licensed under the GNU {_name} Public License, version {_v} or later."),
+            (f"{_spdx}-only", f"{_terms} version {_v} as published by the Free Software Foundation."),
+            (f"{_spdx}-only", f"{_terms} as published by the Free Software Foundation, version {_v} of the License."),
+            (f"{_spdx}-or-later", f"{_terms} as published by the Free Software Foundation, either version {_v} of the License, or (at your option) any later version."),
+        ]
+#: Kinds of Creative Commons licences, short and in words.
+for _id, _name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"), ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+    TEMPLATES += [(f"CC-{_id}-{_v}", f"Licensed under CC {_id} {_v}.") for _v in ("2.0", "3.0", "4.0")]
+    TEMPLATES += [(f"CC-{_id}-{_v}", f"This work is licensed under a Creative Commons Attribution{_name} {_v} {_where} License.") for _v, _where in (("3.0", "Unported"), ("4.0", "International"))]
+#: Words that tell licences of a family apart.
+KINDS = frozenset("affero lesser library later nc nd sa noncommercial noderivatives noderivs sharealike".split())
+#: Words before a version number.
+BEFORE_VERSION = frozenset("version v license by nc nd sa cc0 attribution noncommercial noderivatives noderivs sharealike".split())
+#: The head of a licence in full: its family and version.
+TITLE = re.compile(r"((?:gnu (?:affero |lesser |library )?general|mozilla|eclipse) public|apache) license v(?:ersion)? ?(\d+)(?: (\d)(?!\d))?")
+#: So many words in a row are looked up in the licences in full.
+ROW = 5
 WORD = re.compile(r"[^\W_]+")
 SENTENCE = re.compile(r"(?<=[.;:!?])\s+|\s*\n\s*")
 
@@ -68,6 +92,94 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / both if both else 0.0
 
 
+def kind_and_version(words: list[str]) -> frozenset[str]:
+    """What a notice says of the licence's kind and version; it has to agree with that of a template."""
+    # A library calls itself so in its notice; only the licence's name counts.
+    kinds = {w for w, after in zip(words, [*words[1:], ""], strict=True) if w in KINDS and (w != "library" or after == "general")}
+    for i, (word, number) in enumerate(zip(words, words[1:], strict=False)):
+        number = number if word in BEFORE_VERSION else word[1:] if word[0] == "v" and word[1:].isdigit() else ""
+        if number.isdigit():
+            minor = words[i + 2 if word in BEFORE_VERSION else i + 1 :][:1]
+            kinds.add(f"{number}.{minor[0] if minor and len(minor[0]) == 1 and minor[0].isdigit() else 0}")
+    return frozenset(kinds)
+
+
+def title(words: list[str]) -> tuple[str, ...] | None:
+    """Family and version in the head of a licence."""
+    found = TITLE.search(" ".join(words[:80]))
+    return (found[1], found[2], found[3] or "0") if found else None
+
+
+class FullTexts:
+    """Finds licences given in full, which may have thousands of words.
+
+    A text as like a licence as needed has some words in a row in common with it.  They
+    tell where in the text the licence would start; there, the part with the most word pairs
+    of the licence is compared.  The files serve for comparing only: that of the AGPL is the
+    GPL's text with the AGPL's names and section 13, so its preamble is not the original.
+    """
+
+    def __init__(self) -> None:
+        folder = resources.files("roastmart.llm") / "licence_texts"
+        self.texts = []
+        self.rows: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+        for file in sorted(folder.iterdir(), key=lambda f: f.name):
+            words = WORD.findall(file.read_text(encoding="utf-8").lower())
+            rows = list(self.in_rows(words))
+            once = Counter(rows)
+            for at, row in enumerate(rows):
+                if once[row] == 1:
+                    self.rows.setdefault(row, []).append((len(self.texts), at))
+            self.texts.append((file.name.removesuffix(".txt"), word_pairs(words), title(words)))
+
+    @staticmethod
+    def in_rows(words: list[str]) -> Iterator[tuple[str, ...]]:
+        return zip(*[words[k:] for k in range(ROW)], strict=False)
+
+    def scan(self, text: str, least: float) -> list[tuple[float, int, int, str]]:
+        """Coefficient, start, end and licence of each likeness."""
+        words = WORD.findall(text.lower())
+        if self.rows.keys().isdisjoint(self.in_rows(words)):
+            return []
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        starts: dict[int, set[int]] = {}
+        for at, row in enumerate(self.in_rows(words)):
+            for k, offset in self.rows.get(row, ()):
+                starts.setdefault(k, set()).add(at - offset)
+        found = []
+        for k, all_starts in starts.items():
+            name, pairs, head = self.texts[k]
+            n, group = pairs.total(), []
+            for start in [*sorted(all_starts), math.inf]:
+                # Starts of one copy differ by what was added or left out, those of two copies by a licence.
+                if group and start - group[-1] > n / 2:
+                    a, b = self.best_part(words, max(0, group[0]), min(len(words), group[-1] + n + 1), pairs)
+                    score = dice(word_pairs(words[a:b]), pairs)
+                    if score >= least and (title(words[a:b]) or head) == head:
+                        found.append((score, spans[a][0], spans[b - 1][1], name))
+                    group = []
+                group.append(start)
+        return found
+
+    @staticmethod
+    def best_part(words: list[str], a: int, b: int, pairs: Counter) -> tuple[int, int]:
+        """The part between ``a`` and ``b`` where pairs of the licence outnumber others the most."""
+        best, total, start, part = 0, 0, a, (a, a + 1)
+        for i in range(a, b - 1):
+            total += 1 if (words[i], words[i + 1]) in pairs else -1
+            if total <= 0:
+                total, start = 0, i + 1
+            elif total > best:
+                best, part = total, (start, i + 2)
+        return part
+
+
+@cache
+def full_texts() -> FullTexts:
+    return FullTexts()
+
+
 class Scanner:
     """Finds the passages of a text that are like a template.
 
@@ -78,6 +190,7 @@ class Scanner:
     def __init__(self, templates: list[tuple[str, str]], least: float) -> None:
         self.least = least
         self.templates = [(name, word_pairs(WORD.findall(text.lower()))) for name, text in templates]
+        self.kinds = [kind_and_version(WORD.findall(text.lower())) for _, text in templates]
         self.by_pair: dict[tuple[str, str], list[int]] = {}
         for k, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
@@ -102,7 +215,21 @@ class Scanner:
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, start, length and coefficient of each passage, none overlapping another; the best first choice."""
-        lower = (text or "").lower()
+        # A licence in full may hold notices, so it comes first.
+        return self.chosen(full_texts().scan(text or "", self.least), self.notices(text or ""))
+
+    @staticmethod
+    def chosen(*groups: list[tuple[float, int, int, str]]) -> list[tuple[str, int, int, float]]:
+        chosen: list[tuple[str, int, int, float]] = []
+        for found in groups:
+            for score, a, b, name in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1])):
+                if all(b <= s or s + n <= a for _, s, n, _ in chosen):
+                    chosen.append((name, a, b - a, score))
+        return sorted(chosen, key=lambda c: c[1])
+
+    def notices(self, text: str) -> list[tuple[float, int, int, str]]:
+        """Coefficient, start, end and licence of each passage that is like a template."""
+        lower = text.lower()
         if not (any(w in lower for w in self.long) or any(w.search(lower) for w in self.short)):
             return []
         spans = self.sentences(text)
@@ -129,14 +256,13 @@ class Scanner:
                 fits = [k for k in near if self.sizes[k][0] <= size <= self.sizes[k][1]]
                 if fits:
                     pairs = word_pairs(run)
-                    score, k = max((dice(pairs, self.templates[k][1]), -k) for k in fits)
-                    if score >= self.least:
-                        found.append((score, spans[i][0], spans[j][1], self.templates[-k][0]))
-        chosen: list[tuple[str, int, int, float]] = []
-        for score, a, b, name in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1])):
-            if all(b <= s or s + n <= a for _, s, n, _ in chosen):
-                chosen.append((name, a, b - a, score))
-        return sorted(chosen, key=lambda c: c[1])
+                    alike = [(score, -k) for k in fits if (score := dice(pairs, self.templates[k][1])) >= self.least]
+                    if alike:
+                        kind = kind_and_version(run)
+                        score, k = max((x for x in alike if self.kinds[-x[1]] == kind), default=(0.0, 0))
+                        if score:
+                            found.append((score, spans[i][0], spans[j][1], self.templates[-k][0]))
+        return found
 
 
 FOUND = T.ArrayType(
