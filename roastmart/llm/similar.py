@@ -6,6 +6,8 @@ the shingle with the least hash for that node, and goes on to the child of that
 Sets of similarity ``s`` choose alike with probability ``s``.  A bucket stops splitting as soon
 as it is small enough for comparing all of its sets exactly.  ``RUNS`` independent trees
 bring the recall at a similarity of 0.8 to ``1 - 0.2 ** 8`` for buckets of the first level.
+Sets of buckets that split meet less often, with ``0.8 ** depth`` a run.  They go down more
+trees, ``ALL_RUNS`` in all, so that no more than a share of ``0.2 ** 8`` misses each other there.
 
 Sets that stay together all the way down are nearly equal.  Their buckets are compared in
 blocks, every pair of blocks in a task of its own, so nothing is capped or left out.
@@ -16,6 +18,7 @@ written out: the join returns links per document and a tree of links per bucket.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -32,10 +35,12 @@ from roastmart.sources.feeds import read_table
 WORDS = 5
 RUNS = 8
 DEPTH = 4
+#: Runs for sets in split buckets: (1 - 0.8 ** DEPTH) ** ALL_RUNS is no more than 0.2 ** RUNS.
+ALL_RUNS = math.ceil(RUNS * math.log(0.2) / math.log(1 - 0.8**DEPTH))
 #: Work in one bucket: sets times shingles of all sets.
 WORK = 1 << 30
 
-_SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64) * ODD)
+_SEEDS = mixed(np.arange(1, ALL_RUNS + 1, dtype=np.uint64) * ODD)
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -53,7 +58,7 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
 
 def paths(items: np.ndarray) -> np.ndarray:
     """Nodes that a set visits, by run and depth."""
-    out = np.zeros((RUNS, DEPTH), np.uint64)
+    out = np.zeros((ALL_RUNS, DEPTH), np.uint64)
     node = _SEEDS
     wide = items.astype(np.uint64)[None, :]
     for d in range(DEPTH):
@@ -146,18 +151,28 @@ def _buckets(sets: DataFrame, work: int) -> DataFrame:
 
     Sets alone in a bucket are left out.
     """
-    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.struct(r.alias("run"), F.slice("paths", r * DEPTH + 1, DEPTH).alias("nodes")))
-    open_sets = sets.where("size > 0").select("set_key", "size", F.explode(runs).alias("r")).select("set_key", "size", "r.run", "r.nodes")
     found = []
-    for depth in range(DEPTH):
-        at = open_sets.withColumn("bucket", F.col("nodes")[depth])
-        loads = at.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets"), (F.count(F.lit(1)) * F.sum("size")).alias("work")).where("sets > 1")
-        placed = stored(at.join(loads, "bucket"), "buckets")
-        done = placed.where(F.col("work") <= work) if depth < DEPTH - 1 else placed
-        found.append(done.select("set_key", "run", "bucket", "work"))
-        open_sets = placed.where(F.col("work") > work).select("set_key", "size", "run", "nodes")
-        if depth < DEPTH - 1 and open_sets.isEmpty():
-            break
+
+    def place(members: DataFrame, first: int, last: int) -> DataFrame | None:
+        """Add the buckets of some runs to ``found``; returns the sets whose first bucket splits, if any."""
+        runs = F.transform(F.sequence(F.lit(first), F.lit(last - 1)), lambda r: F.struct(r.alias("run"), F.slice("paths", r * DEPTH + 1, DEPTH).alias("nodes")))
+        open_sets = members.where("size > 0").select("set_key", "size", F.explode(runs).alias("r")).select("set_key", "size", "r.run", "r.nodes")
+        split = None
+        for depth in range(DEPTH):
+            at = open_sets.withColumn("bucket", F.col("nodes")[depth])
+            loads = at.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets"), (F.count(F.lit(1)) * F.sum("size")).alias("work")).where("sets > 1")
+            placed = stored(at.join(loads, "bucket"), "buckets")
+            done = placed.where(F.col("work") <= work) if depth < DEPTH - 1 else placed
+            found.append(done.select("set_key", "run", "bucket", "work"))
+            open_sets = placed.where(F.col("work") > work).select("set_key", "size", "run", "nodes")
+            if depth < DEPTH - 1 and open_sets.isEmpty():
+                break
+            split = open_sets.select("set_key").distinct() if depth == 0 else split
+        return split
+
+    split = place(sets, 0, RUNS)
+    if split is not None:
+        place(sets.join(split, "set_key", "left_semi"), RUNS, ALL_RUNS)
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
@@ -215,7 +230,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, work: int = WORK) -> Da
 
     def earlier(b):
         """The set's bucket in each run before this one, 0 for none."""
-        return F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.when(r < b["run"], F.coalesce(F.get(F.filter("buckets", lambda c: c["run"] == r), F.lit(0))["bucket"], F.lit(0))).otherwise(F.lit(0)))
+        return F.transform(F.sequence(F.lit(0), F.lit(ALL_RUNS - 1)), lambda r: F.when(r < b["run"], F.coalesce(F.get(F.filter("buckets", lambda c: c["run"] == r), F.lit(0))["bucket"], F.lit(0))).otherwise(F.lit(0)))
 
     spread = members.select("set_key", "copies", "buckets", packed("text").alias("items")).select("set_key", "copies", "items", "buckets", F.explode("buckets").alias("b"))
     spread = spread.select(F.col("b.part").alias("part"), "set_key", "copies", earlier(F.col("b")).alias("met"), F.col("b.block").alias("block"), "items")
