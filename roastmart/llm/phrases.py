@@ -34,7 +34,7 @@ SIGNS = b".,;:!?\n\v\f\r"
 WALL = b"\xff"
 WALLS = bytes.maketrans(SIGNS, WALL * len(SIGNS))
 #: Words in a shard, bytes of a text that are cut into words at a time, and bytes of text for each bucket of hashes.
-SHARD, SLICE, BUCKET = 1 << 21, 1 << 22, 1 << 23
+SHARD, SLICE, BUCKET = 1 << 20, 1 << 22, 1 << 23
 GAP = re.compile(rb"[ \t" + SIGNS + rb"]")
 
 
@@ -124,6 +124,17 @@ def phrase_hashes(words: np.ndarray, word_hash: np.ndarray) -> np.ndarray:
     return found
 
 
+def packed_numbers(rising: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers by their gaps, byte by byte, so that the high bytes shrink to nothing."""
+    gaps = np.diff(rising.astype(np.uint32), prepend=np.uint32(0))
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_numbers(packed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint32)[:, 0], dtype=np.uint32)
+
+
 class Shard:
     """Words of some texts as numbers.  A word has one number in each language."""
 
@@ -185,7 +196,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         key, counts = key[order], counts[order].astype(np.uint32)
         edges = np.searchsorted(key, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
         out = [
-            {"shard": number, "bucket": b, "hashes": key[i:j].astype(np.uint32).tobytes(), "counts": zstandard.compress(counts[i:j].tobytes(), 1)}
+            {"shard": number, "bucket": b, "hashes": packed_numbers(key[i:j]), "counts": zstandard.compress(counts[i:j].tobytes(), 1)}
             for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if i < j
         ]
         yield table(out)
@@ -213,19 +224,19 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     indexes = shards.where("bucket = -1")
 
     def frequent(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.frombuffer(h, np.uint32) for h in group["hashes"]]
+        hashes = [unpacked_numbers(h) for h in group["hashes"]]
         total, where = np.unique(np.concatenate(hashes), return_inverse=True)
         counts = np.concatenate([np.frombuffer(zstandard.decompress(c), np.uint32) for c in group["counts"]])
         kept = (np.bincount(where, counts, len(total)) >= least)[where]
         ends = np.cumsum([len(h) for h in hashes])
-        parts = [h[kept[end - len(h) : end]].tobytes() for h, end in zip(hashes, ends, strict=True)]
+        parts = [packed_numbers(h[kept[end - len(h) : end]]) for h, end in zip(hashes, ends, strict=True)]
         return pd.DataFrame({"shard": group["shard"], "bucket": group["bucket"], "hashes": parts})
 
     wanted = shards.where("bucket >= 0").select("shard", "bucket", "hashes", "counts").groupBy("bucket").applyInPandas(frequent, "shard long, bucket long, hashes binary")
 
     def count_exactly(index_row: pd.DataFrame, kept: pd.DataFrame) -> Iterator[pd.DataFrame]:
         opened = Opened(index_row.iloc[0].to_dict())
-        by_bucket = {b: np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, h in zip(kept["bucket"], kept["hashes"], strict=True)}
+        by_bucket = {b: unpacked_numbers(h).astype(np.uint64) | np.uint64(b << 32) for b, h in zip(kept["bucket"], kept["hashes"], strict=True)}
         keys = np.concatenate([np.empty(0, np.uint64), *(by_bucket[b] for b in sorted(by_bucket))])
         out = []
         for words, counts in phrases(opened.text, opened.own, longest):
