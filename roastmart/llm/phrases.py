@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,11 +171,15 @@ class Opened:
         self.own = np.unpackbits(np.frombuffer(data["own"], np.uint8), count=len(self.text)).astype(bool)
         self.langs, self.word_langs = list(row["langs"]), np.frombuffer(data["word_langs"], np.int32)
         self.words = [b"", *data["words"].split(b"\n")] if data["words"] else [b""]
-        named = [self.langs[i].encode() + b"\n" + w for i, w in zip(self.word_langs.tolist(), self.words, strict=True)]
-        self.word_hash = wide_word_hashes((w.decode("utf-8", "surrogateescape") for w in named), len(named)).view(np.uint64)
+        named = (self.langs[i] + "\n" + w.decode("utf-8", "surrogateescape") for i, w in zip(self.word_langs.tolist(), self.words, strict=True))
+        self.word_hash = wide_word_hashes(named, len(self.words)).view(np.uint64)
 
 
 SHARD_ROW = "shard long, bucket long, text binary, own binary, words binary, word_langs binary, langs array<string>, lang_words array<long>, hashes binary, counts binary"
+ARROW_ROW = pa.schema(
+    [("shard", pa.int64()), ("bucket", pa.int64()), *((name, pa.binary()) for name in ("text", "own", "words", "word_langs"))]
+    + [("langs", pa.list_(pa.string())), ("lang_words", pa.list_(pa.int64())), ("hashes", pa.binary()), ("counts", pa.binary())]
+)
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -184,9 +189,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET))
 
-    def rows(shard: Shard, number: int) -> Iterator[pd.DataFrame]:
-        packed = shard.packed()
-        yield table([{"shard": number, "bucket": -1} | packed])
+    def rows(packed: dict[str, object], number: int) -> Iterator[pa.RecordBatch]:
+        """The shard itself in bucket -1, and the hashes of its phrases by bucket."""
+        yield pa.RecordBatch.from_pylist([{"shard": number, "bucket": -1} | packed], ARROW_ROW)
         opened = Opened(packed)
         found = [(phrase_hashes(w, opened.word_hash), n) for w, n in phrases(opened.text, opened.own, longest)]
         hashes, counts = (np.concatenate(a) for a in zip(*found, strict=True))
@@ -199,28 +204,26 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
             {"shard": number, "bucket": b, "hashes": packed_numbers(key[i:j]), "counts": zstandard.compress(counts[i:j].tobytes(), 1)}
             for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if i < j
         ]
-        yield table(out)
+        yield pa.RecordBatch.from_pylist(out, ARROW_ROW)
 
-    def table(found: list[dict[str, object]]) -> pd.DataFrame:
-        columns = [c.split()[0] for c in SHARD_ROW.split(", ")]
-        return pd.DataFrame([[row.get(c) for c in columns] for row in found], columns=columns)
-
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         numbers = count(TaskContext.get().partitionId() << 32)
         shard = Shard()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                for part, following in slices(text, longest - 1):
-                    shard.add(lang, part, following)
+                for part, following in slices(text.as_py(), longest - 1):
+                    shard.add(lang.as_py(), part, following)
                     if shard.size >= SHARD:
-                        yield from rows(shard, next(numbers))
-                        shard = Shard()
+                        # The words go before the index comes.
+                        packed, shard = shard.packed(), Shard()
+                        yield from rows(packed, next(numbers))
         if shard.size:
-            yield from rows(shard, next(numbers))
+            packed, shard = shard.packed(), None
+            yield from rows(packed, next(numbers))
 
-    shards = stored(texts.mapInPandas(index, SHARD_ROW), "phrase-index")
+    shards = stored(texts.mapInArrow(index, SHARD_ROW), "phrase-index")
     indexes = shards.where("bucket = -1")
 
     def frequent(group: pd.DataFrame) -> pd.DataFrame:
