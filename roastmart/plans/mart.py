@@ -3,21 +3,25 @@
 Storage layout under a root folder::
 
     <root>/clean/{receipts,inventory,targets}      Parquet; receipts and inventory by date
+    <root>/_ledger/<feed>                          files that the refresh has taken, by load
     <root>/conform/<dimension or fact name>        Parquet, replaced in full on each build
     <root>/star/{fact,dim_*}                       the compact star the reports read
     <root>/reports<dd-MM-yyyy>/<report>/<sheet>    CSV with a header row
-    <root>/_stages/<run date>/<stage>              markers of finished stages
+    <root>/_stages/<run date>/<data>/<stage>       markers of finished stages
+    <root>/_runs/<run date>/<data>                 row counts right after each run
 
 Clean writes append; conform and report writes replace, so rerunning them
-leaves identical tables.  The daily refresh runs the stages in order and marks
-each finished one, so a retried run resumes after the last finished stage
-instead of appending the clean zone twice.
+leaves identical tables.  The daily refresh takes only feed files that its
+ledger lacks, then runs the stages in order and marks each finished one, so a
+retried run resumes after the last finished stage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +45,7 @@ from roastmart.plans.employees import EMPLOYEE_SHEETS, employee_report
 from roastmart.plans.sales import SALES_SHEETS, sales_report
 from roastmart.plans.oracle_sql import STAR_CTES, with_star
 from roastmart.sources.feeds import read_inventory_feed, read_receipt_feed, read_target_feed
+from roastmart.sources.ledger import LOAD, feed_files, loads_until, path_exists, take_new_files
 from roastmart.sources.sinks import export_report, replace_table, report_folder, write_partitioned, write_table
 
 DIMENSION_NAMES = ["dim_staff", "dim_customer", "dim_product", "dim_outlet", "dim_date"]
@@ -63,12 +68,6 @@ def zone_path(root: str, zone: str, name: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{name}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # --- clean zone -----------------------------------------------------------------------------
 
 def write_clean_receipts(raw_receipts: DataFrame, root: str) -> str:
@@ -89,24 +88,49 @@ def write_clean_targets(raw_targets: DataFrame, root: str) -> str:
     return path
 
 
-def _read_clean(spark: SparkSession, path: str, fields: list, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A clean table with its known schema, so that one without any rows can be read too."""
-    feed = T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
-    return spark.read.schema(transform(spark.createDataFrame([], feed)).schema).parquet(path)
+# For each feed: its reader, its form in the clean zone, and the columns that partition it there.
+CLEAN_FEEDS = {
+    "receipts": (read_receipt_feed, clean_receipts, ["date"]),
+    "inventory": (read_inventory_feed, clean_inventory, ["date"]),
+    "targets": (read_target_feed, clean_targets, []),
+}
+
+
+def take_feed_files(spark: SparkSession, feed: str, files: Sequence[str], root: str, run_date: str) -> int:
+    """Add those of a feed's files to the clean zone that it does not hold yet; returns how many these are."""
+    read, transform, keys = CLEAN_FEEDS[feed]
+    return take_new_files(
+        spark, files, zone_path(root, "clean", feed), zone_path(root, "_ledger", feed), run_date,
+        lambda new: transform(read(spark, new)), keys,
+    )
+
+
+def _read_clean(spark: SparkSession, root: str, feed: str, fields: list) -> DataFrame:
+    """A clean table with its known schema, so that one without any rows can be read too.
+
+    Of a table with a ledger, only recorded loads count.
+    """
+    path, ledger = zone_path(root, "clean", feed), zone_path(root, "_ledger", feed)
+    empty = spark.createDataFrame([], T.StructType([T.StructField(name, dtype, True) for name, dtype in fields]))
+    schema = CLEAN_FEEDS[feed][1](empty).schema
+    if not path_exists(spark, ledger):
+        return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])).parquet(path)
+    return rows.where(F.col(LOAD).isin(loads_until(spark, ledger)))
 
 
 def read_clean_receipts(spark: SparkSession, root: str) -> DataFrame:
-    df = _read_clean(spark, zone_path(root, "clean", "receipts"), schemas.RECEIPT_FIELDS, clean_receipts)
+    df = _read_clean(spark, root, "receipts", schemas.RECEIPT_FIELDS)
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.CLEAN_RECEIPT_COLUMNS)
 
 
 def read_clean_inventory(spark: SparkSession, root: str) -> DataFrame:
-    df = _read_clean(spark, zone_path(root, "clean", "inventory"), schemas.INVENTORY_FIELDS, clean_inventory)
+    df = _read_clean(spark, root, "inventory", schemas.INVENTORY_FIELDS)
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.INVENTORY_COLUMNS, "date")
 
 
 def read_clean_targets(spark: SparkSession, root: str) -> DataFrame:
-    return _read_clean(spark, zone_path(root, "clean", "targets"), schemas.TARGET_FIELDS, clean_targets).select(*schemas.TARGET_COLUMNS)
+    return _read_clean(spark, root, "targets", schemas.TARGET_FIELDS).select(*schemas.TARGET_COLUMNS)
 
 
 def ingest_raw_feeds(spark: SparkSession, feeds: dict[str, str], root: str) -> DataFrame:
@@ -164,9 +188,11 @@ def dimension_stats(dims: Dimensions) -> DataFrame:
 
 
 def conform_dimensions(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
-    """Build the five dimensions from clean receipts, replace their tables, report their sizes."""
+    """Build the five dimensions from clean receipts, replace their tables, open them to SQL, report their sizes."""
     write_dimensions(build_dimensions(clean), root)
-    return dimension_stats(read_dimensions(spark, root))
+    dims = read_dimensions(spark, root)
+    register_conformed_tables(dict(dims.items()))
+    return dimension_stats(dims)
 
 
 def build_facts(
@@ -272,20 +298,11 @@ def export_bundle(spark: SparkSession, star: Star, report: str, root: str, run_d
 
 def feeds_present(spark: SparkSession, feeds: dict[str, str]) -> bool:
     """True when every feed folder exists and holds at least one file."""
-    for path in feeds.values():
-        if not path_exists(spark, path):
-            return False
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        if listing.select("path").limit(1).count() == 0:
-            return False
-    return True
+    return all(feed_files(spark, path) for path in feeds.values())
 
 
-def run_stage(spark: SparkSession, root: str, name: str, action: Callable[[], None], attempts: int = 2) -> None:
-    """Run a stage unless a previous run finished it; retry a failure, then mark it finished."""
-    marker = zone_path(root, "_stages", name)
-    if path_exists(spark, marker):
-        return
+def retried(action: Callable[[], object], attempts: int = 2) -> None:
+    """Run an action, and again if it fails."""
     for attempt in range(attempts):
         try:
             action()
@@ -293,6 +310,14 @@ def run_stage(spark: SparkSession, root: str, name: str, action: Callable[[], No
         except Exception:
             if attempt == attempts - 1:
                 raise
+
+
+def run_stage(spark: SparkSession, root: str, name: str, action: Callable[[], None], attempts: int = 2) -> None:
+    """Run a stage unless a previous run finished it; retry a failure, then mark it finished."""
+    marker = zone_path(root, "_stages", name)
+    if path_exists(spark, marker):
+        return
+    retried(action, attempts)
     spark.createDataFrame([(name,)], "stage string").write.mode("overwrite").parquet(marker)
 
 
@@ -301,25 +326,20 @@ def daily_mart_refresh(
 ) -> DataFrame:
     """Check inputs, load the clean zone, rebuild dimensions and facts, write the three bundles.
 
-    Returns one row per table written (zone, name, rows), or no rows when an input
-    feed is missing.  Each stage starts after the previous one finished; a finished
-    stage is not repeated for the same ``run_date``, and the conform and report stages
-    replace their tables.  Every run date adds its feeds to the clean zone.
+    Returns one row per table written (zone, name, rows) as it was right after the run, or no
+    rows when an input feed is missing.  A run takes only feed files that no run has taken yet,
+    and builds everything else from all taken so far.  Each stage starts after the previous one
+    finished; the conform and report stages replace their tables, and the reports of other run
+    dates stay.  Repeating a finished run without new files changes nothing.
     """
-    schema = "zone string, name string, rows bigint"
     if not feeds_present(spark, feeds):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "zone string, name string, rows bigint")
     day = run_date or dt.date.today().isoformat()
-    readers = {
-        "receipts": (read_receipt_feed, write_clean_receipts),
-        "inventory": (read_inventory_feed, write_clean_inventory),
-        "targets": (read_target_feed, write_clean_targets),
-    }
-    for feed, (read, write) in readers.items():
-        def load(read=read, write=write, feed=feed) -> None:
-            write(read(spark, feeds[feed]), root)
-
-        run_stage(spark, root, f"{day}/clean_{feed}", load)
+    for feed, path in feeds.items():
+        retried(lambda feed=feed, path=path: take_feed_files(spark, feed, feed_files(spark, path), root, day))
+    # Later runs add loads, and a run done over keeps to its own.
+    loads = [load for feed in feeds for load in loads_until(spark, zone_path(root, "_ledger", feed), day)]
+    run = f"{day}/{hashlib.sha256(' '.join(loads).encode()).hexdigest()[:16]}"
 
     def conform_dims() -> None:
         write_dimensions(build_dimensions(read_clean_receipts(spark, root)), root)
@@ -332,11 +352,9 @@ def daily_mart_refresh(
         for name, df in facts:
             replace_table(df, zone_path(root, "conform", name))
 
-    run_stage(spark, root, f"{day}/conform_dimensions", conform_dims)
-    run_stage(spark, root, f"{day}/conform_facts", conform_all_facts)
-    run_stage(spark, root, f"{day}/star", lambda: stage_star(spark, read_clean_receipts(spark, root), root))
-
-    sheet_counts: list[DataFrame] = []
+    run_stage(spark, root, f"{run}/conform_dimensions", conform_dims)
+    run_stage(spark, root, f"{run}/conform_facts", conform_all_facts)
+    run_stage(spark, root, f"{run}/star", lambda: stage_star(spark, read_clean_receipts(spark, root), root))
 
     def bundle(report: str) -> Callable[[], None]:
         def go() -> None:
@@ -344,34 +362,30 @@ def daily_mart_refresh(
         return go
 
     for report in REPORTS:
-        run_stage(spark, root, f"{day}/report_{report}", bundle(report))
-
-    clean_counts = [
-        read_clean_receipts(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("clean").alias("zone"), F.lit("receipts").alias("name"), "rows"),
-        read_clean_inventory(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("clean").alias("zone"), F.lit("inventory").alias("name"), "rows"),
-        read_clean_targets(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("clean").alias("zone"), F.lit("targets").alias("name"), "rows"),
-    ]
-    conform_counts = [
-        spark.read.parquet(zone_path(root, "conform", name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("conform").alias("zone"), F.lit(name).alias("name"), "rows")
-        for name in DIMENSION_NAMES + list(FACT_IDS)
+        run_stage(spark, root, f"{run}/report_{report}", bundle(report))
+
+    counts = zone_path(root, "_runs", run)
+    run_stage(spark, root, f"{run}/counts", lambda: replace_table(table_counts(spark, root, day).coalesce(1), counts))
+    return spark.read.parquet(counts)
+
+
+def table_counts(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Rows of every table of the clean and conform zones and of every report sheet of a run date."""
+    tables = [
+        ("clean", "receipts", read_clean_receipts(spark, root)),
+        ("clean", "inventory", read_clean_inventory(spark, root)),
+        ("clean", "targets", read_clean_targets(spark, root)),
     ]
-    for report, sheets in REPORT_SHEETS.items():
+    tables += [("conform", name, spark.read.parquet(zone_path(root, "conform", name))) for name in [*DIMENSION_NAMES, *FACT_IDS]]
+    sheets = spark.read.options(header=True, multiLine=True, escape='"')
+    for report, names in REPORT_SHEETS.items():
         folder = report_folder(root, f"{report}_report", day)
-        for sheet in sheets:
-            sheet_counts.append(
-                spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                .csv(f"{folder}/{sheet}")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit("report").alias("zone"), F.lit(sheet).alias("name"), "rows")
-            )
-    out = clean_counts[0]
-    for part in clean_counts[1:] + conform_counts + sheet_counts:
-        out = out.unionByName(part)
-    return out
+        tables += [("report", name, sheets.csv(f"{folder}/{name}")) for name in names]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(zone).alias("zone"), F.lit(name).alias("name"), "rows")
+        for zone, name, df in tables
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- DuckDB statements of the clean and conformed tables, over the raw tables ---------------

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roastmart import schemas
+from roastmart.sources.ledger import exact_path, plain_name
 
 RECEIPTS = "receipt_lines"
 INVENTORY = "pastry_stock"
@@ -22,7 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
+def header_names(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Column names in the order the CSV header lists them (a one-line read)."""
     probe = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return probe.columns
@@ -65,7 +68,7 @@ def csv_options(reader):
     )
 
 
-def text_cells(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
+def text_cells(spark: SparkSession, path: str | list[str], width: int, header: bool) -> DataFrame:
     """The first ``width`` cells of every row as text, ``_c0`` and on, and the row's ``__file``; ``header`` leaves out first rows."""
     text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
     rows = csv_options(spark.read).option("header", header).schema(text_schema).csv(path)
@@ -77,21 +80,21 @@ def labels(width: int) -> Column:
     return F.transform(F.array(*[f"_c{i}" for i in range(width)]), lambda c: F.lower(F.trim(c)))
 
 
-def file_headers(spark: SparkSession, path: str, width: int) -> DataFrame:
+def file_headers(spark: SparkSession, path: str | list[str], width: int) -> DataFrame:
     """The first row of every file: ``__file`` and its ``__layout``, the column name of each cell."""
     rows = text_cells(spark, path, width, header=False).withColumn("__row", F.monotonically_increasing_id())
     # One task reads a file with multi-line values from start to end, so its first row has the least number.
     return rows.groupBy("__file").agg(F.min_by(labels(width), "__row").alias("__layout"))
 
 
-def read_feed(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Read a raw CSV feed with a fixed schema, binding each file's columns by its own header.
 
     Files of one folder may order, spell in capitals or leave out columns differently.  All
     values are read as text by position; a file's first row says which column each position
     is.  Columns that the schema does not know may stand anywhere.  A file whose first row
-    names no columns of the schema is an error.  Files mostly share a few layouts, so every
-    layout is one plain selection.  An empty field reads as NULL; the text ``NULL`` is kept.
+    names no columns of the schema is an error.  An empty field reads as NULL; the text ``NULL``
+    is kept.
     """
     names = [name.lower() for name, _ in fields]
     width = max(len(names), len(header_names(spark, path))) + SPARE_COLUMNS
@@ -106,36 +109,30 @@ def read_feed(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType
     without = [r[0] for r in headers.where(~is_header).select("__file").sort("__file").limit(5).collect()]
     if without:
         raise ValueError(f"no header row with the feed's column names in {', '.join(without)}")
-    layouts = [r[0] for r in headers.select("__layout").distinct().collect()]
-    data = text_cells(spark, path, width, header=True)
-    if len(layouts) > 1:
-        data = data.join(headers, "__file")
+    # Files mostly share a few layouts.  Each is read by itself, so every file is read once.
+    layouts = headers.groupBy("__layout").agg(F.collect_list("__file")).collect()
     parts = []
-    for layout in layouts:
-        columns = F.array(*[F.lit(c) for c in layout])
-        own = data.where(F.col("__layout") == columns) if len(layouts) > 1 else data
+    for layout, files in layouts:
+        own = text_cells(spark, path if len(layouts) == 1 else [exact_path(plain_name(f)) for f in files], width, header=True)
         # Joined exports repeat their header between the rows.
-        own = own.where(labels(width) != columns)
+        own = own.where(labels(width) != F.array(*[F.lit(c) for c in layout]))
         held = [F.col(f"_c{layout.index(n)}").alias(n) for n in names if n in layout]
         parts.append(bind_by_name(own.select(*held), fields))
     if not parts:
-        return bind_by_name(data.select().limit(0), fields)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        return bind_by_name(text_cells(spark, path, width, header=True).select().limit(0), fields)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_receipt_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_receipt_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The raw receipts feed with its 55 typed columns."""
     return read_feed(spark, path, schemas.RECEIPT_FIELDS)
 
 
-def read_inventory_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_inventory_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_feed(spark, path, schemas.INVENTORY_FIELDS)
 
 
-def read_target_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_target_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_feed(spark, path, schemas.TARGET_FIELDS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from roastmart import jobs, schemas
 from roastmart.operators.conform import MULTIPLICITY, expand_multiplicity, strict_int
 from roastmart.plans import mart, outlets, sales
 from roastmart.plans.customers import customer_age
+from roastmart.sources import ledger
 from roastmart.sources.feeds import RECEIPTS, discover_schema, read_feed, read_receipt_feed, read_table
 from roastmart.sources.landing import DAY_PATTERN
 from roastmart.sources.sinks import export_report
+from roastmart.streaming.ingest import ingest_new_receipt_files
 
 
 def write_csv(df, path, names=None):
@@ -96,9 +100,49 @@ def test_refresh_runs_on_two_dates_and_resumes(spark, sf0001, tmp_path):
     first = {(r.zone, r.name): r.rows for r in mart.daily_mart_refresh(spark, feeds, root, "2025-01-30").collect()}
     again = {(r.zone, r.name): r.rows for r in mart.daily_mart_refresh(spark, feeds, root, "2025-01-30").collect()}
     second = {(r.zone, r.name): r.rows for r in mart.daily_mart_refresh(spark, feeds, root, "2025-01-31").collect()}
-    assert first == again and first.keys() == second.keys()
-    assert second["clean", "receipts"] == 2 * first["clean", "receipts"] == 400
-    assert second["conform", "fact_sales"] == first["conform", "fact_sales"]
+    assert first == again == second and first["clean", "receipts"] == 200
+    reports = [f"{root}/reports{day}/sales_report" for day in ("30-01-2025", "31-01-2025")]
+    assert all(os.path.isdir(r) for r in reports)
+
+    # A new file counts from the next run on, and a run done over keeps its own tables.
+    write_csv(read_table(spark, sf0001, "receipt_lines").where("transactiondate > '2025-06-01'").limit(50), feeds["receipts"])
+    third = {(r.zone, r.name): r.rows for r in mart.daily_mart_refresh(spark, feeds, root, "2025-02-01").collect()}
+    assert third["clean", "receipts"] == 250 and third["clean", "targets"] == first["clean", "targets"]
+    again = {(r.zone, r.name): r.rows for r in mart.daily_mart_refresh(spark, feeds, root, "2025-01-31").collect()}
+    assert again == second and mart.read_clean_receipts(spark, root).count() == 250
+
+
+def test_a_load_that_stopped_halfway_does_not_count(spark, receipts, tmp_path, monkeypatch):
+    write_csv(receipts, f"{tmp_path}/raw")
+    files, root = ledger.feed_files(spark, f"{tmp_path}/raw"), f"{tmp_path}/mart"
+    with monkeypatch.context() as broken:
+        broken.setattr(ledger, "write_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            mart.take_feed_files(spark, "receipts", files, root, "2025-01-01")
+    assert [mart.take_feed_files(spark, "receipts", files, root, "2025-01-01") for _ in range(2)] == [1, 0]
+    assert mart.read_clean_receipts(spark, root).count() == receipts.count()
+
+
+def test_an_empty_file_is_a_delivery(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    feeds = {"receipts": f"{tmp_path}/raw"}
+    assert not mart.feeds_present(spark, feeds) and not mart.feeds_present(spark, {"receipts": f"{tmp_path}/none"})
+    (tmp_path / "raw" / "empty.csv").touch()
+    assert mart.feeds_present(spark, feeds)
+    assert mart.take_feed_files(spark, "receipts", ledger.feed_files(spark, feeds["receipts"]), str(tmp_path), "2025-01-01") == 1
+    assert mart.read_clean_receipts(spark, str(tmp_path)).count() == 0
+
+
+def test_arriving_files_bind_by_their_own_headers(spark, receipts, tmp_path):
+    watch, root = f"{tmp_path}/landing [new] 100%", f"{tmp_path}/mart"
+    pattern = f"{tmp_path}/landing*"
+    write_csv(receipts, watch)
+    write_csv(receipts.select(*receipts.columns[::-1]), watch)
+    for _ in range(2):
+        ingest_new_receipt_files(spark, pattern, root, f"{tmp_path}/progress", files_per_batch=2)
+    found = mart.read_clean_receipts(spark, root)
+    assert found.count() == 2 * receipts.count()
+    assert found.distinct().count() == receipts.distinct().count()
 
 
 def test_large_multiplicities_are_dealt_to_many_tasks(spark):
