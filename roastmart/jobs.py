@@ -19,6 +19,7 @@ from roastmart.operators.checks import split_by_reasons
 from roastmart.operators.conform import (
     Star,
     build_dimensions,
+    build_star,
     clean_inventory,
     clean_receipts,
     clean_targets,
@@ -28,7 +29,7 @@ from roastmart.operators.conform import (
     fact_sales_target,
     star_from_receipts,
 )
-from roastmart.plans import baskets, customers, employees, inventory, mart, models, outlets, quality, sales
+from roastmart.plans import baskets, customers, employees, inventory, mart, models, outlets, privacy, quality, sales
 from roastmart.session import new_run_root
 from roastmart.sources import landing
 from roastmart.sources.feeds import INVENTORY, LANDING, RECEIPTS, TARGETS, read_table
@@ -378,6 +379,22 @@ def check_feed_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.missing_uploads(expected, read_table(spark, tables_dir, LANDING))
 
 
+def sales_fact_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    return quality.sales_fact_audit(clean, build_star(clean))
+
+
+def resolve_customer_identities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return privacy.resolve_customer_identities(read_table(spark, tables_dir, RECEIPTS))
+
+
+def erase_inactive_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension after customers who stopped buying were erased from both zones."""
+    root = _root(spark, "erase-inactive-customers")
+    mart.write_clean_receipts(read_table(spark, tables_dir, RECEIPTS), root)
+    return privacy.erase_inactive_customers(spark, root)
+
+
 def outlet_staffing_by_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlets.outlet_staffing_by_daypart(read_table(spark, tables_dir, RECEIPTS))
 

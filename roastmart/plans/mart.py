@@ -105,32 +105,37 @@ def take_feed_files(spark: SparkSession, feed: str, files: Sequence[str], root:
     )
 
 
-def _read_clean(spark: SparkSession, root: str, feed: str, fields: list) -> DataFrame:
-    """A clean table with its known schema, so that one without any rows can be read too.
+def clean_rows(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """All rows in the folder of a clean table, with their ``load`` where the table has a ledger.
 
-    Of a table with a ledger, only recorded loads count.
+    The schema is the known one, so a table without any rows can be read too.
     """
-    path, ledger = zone_path(root, "clean", feed), zone_path(root, "_ledger", feed)
+    fields = {"receipts": schemas.RECEIPT_FIELDS, "inventory": schemas.INVENTORY_FIELDS, "targets": schemas.TARGET_FIELDS}[feed]
     empty = spark.createDataFrame([], T.StructType([T.StructField(name, dtype, True) for name, dtype in fields]))
     schema = CLEAN_FEEDS[feed][1](empty).schema
-    if not path_exists(spark, ledger):
-        return spark.read.schema(schema).parquet(path)
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])).parquet(path)
-    return rows.where(F.col(LOAD).isin(loads_until(spark, ledger)))
+    if path_exists(spark, zone_path(root, "_ledger", feed)):
+        schema = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+    return spark.read.schema(schema).parquet(zone_path(root, "clean", feed))
+
+
+def _read_clean(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """A clean table; of one with a ledger, only recorded loads count."""
+    rows = clean_rows(spark, root, feed)
+    return rows.where(F.col(LOAD).isin(loads_until(spark, zone_path(root, "_ledger", feed)))) if LOAD in rows.columns else rows
 
 
 def read_clean_receipts(spark: SparkSession, root: str) -> DataFrame:
-    df = _read_clean(spark, root, "receipts", schemas.RECEIPT_FIELDS)
+    df = _read_clean(spark, root, "receipts")
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.CLEAN_RECEIPT_COLUMNS)
 
 
 def read_clean_inventory(spark: SparkSession, root: str) -> DataFrame:
-    df = _read_clean(spark, root, "inventory", schemas.INVENTORY_FIELDS)
+    df = _read_clean(spark, root, "inventory")
     return df.withColumn("date", F.col("date").cast("date")).select(*schemas.INVENTORY_COLUMNS, "date")
 
 
 def read_clean_targets(spark: SparkSession, root: str) -> DataFrame:
-    return _read_clean(spark, root, "targets", schemas.TARGET_FIELDS).select(*schemas.TARGET_COLUMNS)
+    return _read_clean(spark, root, "targets").select(*schemas.TARGET_COLUMNS)
 
 
 def ingest_raw_feeds(spark: SparkSession, feeds: dict[str, str], root: str) -> DataFrame:

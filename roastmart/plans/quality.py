@@ -7,13 +7,14 @@ two together are always the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastmart import schemas
-from roastmart.functions.keys import day_text
+from roastmart.functions.keys import day_text, surrogate_id
 from roastmart.operators.checks import blank, with_reasons
-from roastmart.operators.conform import Dimensions
+from roastmart.operators.conform import MULTIPLICITY, Dimensions, Star
+from roastmart.plans.oracle_sql import with_star
 from roastmart.plans.outlets import MONTH_LABEL_PATTERN
 
 # A transaction time: hour 00-24, minutes and seconds 00-59.
@@ -22,6 +23,39 @@ TIME_PATTERN = r"^([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]\z"
 PERCENT_PATTERN = r"^[0-9]+(\.[0-9]+)? *%\z"
 
 
+def sales_fact_audit(clean_receipts: DataFrame, star: Star) -> DataFrame:
+    """Lines and revenue per day in the clean receipts, among their distinct lines, and in the sales fact.
+
+    Every day of the receipts has a row, the one without a date too, so sales lost or
+    multiplied on the way show.
+    """
+
+    def figures(name: str, lines: Column, amount: Column) -> list[Column]:
+        return [lines.cast("long").alias(f"{name}_lines"), amount.cast("decimal(28,2)").alias(f"{name}_amount")]
+
+    count, total = F.count(F.lit(1)), F.sum("saleamount")
+    clean = clean_receipts.groupBy("date").agg(*figures("clean", count, total))
+    distinct = clean_receipts.select(*schemas.LINE_COLUMNS).distinct().groupBy("date").agg(*figures("distinct", count, total))
+    fact = star.fact.groupBy("date_id").agg(*figures("fact", F.sum(MULTIPLICITY), F.sum(F.col("saleamount") * F.col(MULTIPLICITY))))
+    days = clean.join(distinct.withColumnRenamed("date", "__day"), F.col("date").eqNullSafe(F.col("__day")))
+    out = days.join(fact, surrogate_id(day_text(F.col("date"))).eqNullSafe(F.col("date_id")), "left")
+    return out.select(
+        "date", "clean_lines", "clean_amount", "distinct_lines", "distinct_amount", F.coalesce("fact_lines", F.lit(0)).alias("fact_lines"), "fact_amount"
+    )
+
+
+SALES_FACT_AUDIT_SQL = with_star("""
+, lines AS (SELECT date, COUNT(*) AS n, SUM(saleamount) AS amount FROM clean GROUP BY date),
+kept AS (SELECT date, COUNT(*) AS n, SUM(saleamount) AS amount FROM sale_lines GROUP BY date),
+sold AS (SELECT date_id, COUNT(*) AS n, SUM(saleamount) AS amount FROM fact_sales GROUP BY date_id)
+SELECT lines.date, lines.n AS clean_lines, CAST(lines.amount AS DECIMAL(28,2)) AS clean_amount,
+    kept.n AS distinct_lines, CAST(kept.amount AS DECIMAL(28,2)) AS distinct_amount,
+    sold.n AS fact_lines, CAST(sold.amount AS DECIMAL(28,2)) AS fact_amount
+FROM lines JOIN kept ON lines.date IS NOT DISTINCT FROM kept.date
+LEFT JOIN sold ON sold.date_id IS NOT DISTINCT FROM md5(strftime(lines.date, '%Y-%m-%d'))
+""")
+
+
 def check_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
     """Receipt lines with the rules they break, in order."""
     rules = [
