@@ -7,16 +7,17 @@ the left in turn, lists all phrases up to a length with their counts.
 
 Counts add up over shards.  Most phrases are rare, so shards first exchange only 32-bit
 hashes of their phrases, packed by bucket.  Each bucket tells the shards which of their
-hashes are frequent in total, and for these alone they hand in words and counts.  So a clash
-of hashes costs a row and never a wrong count.
+hashes are frequent in total, and for these alone they hand in words and counts, packed as
+well.  So a clash of hashes costs a line and never a wrong count.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pandas as pd
@@ -125,6 +126,11 @@ def phrase_hashes(words: np.ndarray, word_hash: np.ndarray) -> np.ndarray:
     return found
 
 
+def bucketed(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A hash's bucket in the upper, and its number there in the lower 32 bits."""
+    return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(2**32 - 1)
+
+
 def packed_numbers(rising: np.ndarray) -> bytes:
     """Sorted 32-bit numbers by their gaps, byte by byte, so that the high bytes shrink to nothing."""
     gaps = np.diff(rising.astype(np.uint32), prepend=np.uint32(0))
@@ -195,8 +201,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         opened = Opened(packed)
         found = [(phrase_hashes(w, opened.word_hash), n) for w, n in phrases(opened.text, opened.own, longest)]
         hashes, counts = (np.concatenate(a) for a in zip(*found, strict=True))
-        bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-        key = bucket << np.uint64(32) | hashes & np.uint64(2**32 - 1)
+        key = bucketed(hashes, buckets)
         order = np.argsort(key)
         key, counts = key[order], counts[order].astype(np.uint32)
         edges = np.searchsorted(key, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
@@ -237,23 +242,36 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
 
     wanted = shards.where("bucket >= 0").select("shard", "bucket", "hashes", "counts").groupBy("bucket").applyInPandas(frequent, "shard long, bucket long, hashes binary")
 
-    def count_exactly(index_row: pd.DataFrame, kept: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def count_exactly(index_row: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
         opened = Opened(index_row.iloc[0].to_dict())
         by_bucket = {b: unpacked_numbers(h).astype(np.uint64) | np.uint64(b << 32) for b, h in zip(kept["bucket"], kept["hashes"], strict=True)}
         keys = np.concatenate([np.empty(0, np.uint64), *(by_bucket[b] for b in sorted(by_bucket))])
-        out = []
+        langs = [quote(lang).encode() for lang in opened.langs]
+        lines: dict[int, list[tuple[bytes, int]]] = defaultdict(list)
         for words, counts in phrases(opened.text, opened.own, longest):
-            hashes = phrase_hashes(words, opened.word_hash)
-            key = (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(2**32 - 1)
+            key = bucketed(phrase_hashes(words, opened.word_hash), buckets)
             at = np.searchsorted(keys, key)
             same = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == key) if len(keys) else np.empty(0, np.int64)
-            text = [b" ".join(map(opened.words.__getitem__, row)).decode("utf-8", "replace") for row in words[same].tolist()]
-            lang = [opened.langs[i] for i in opened.word_langs[words[same, 0]].tolist()]
-            out.append(pd.DataFrame({"lang": lang, "phrase": text, "f": counts[same].astype(np.int64)}))
-        return pd.concat(out)
-
-    exact = indexes.drop("bucket", "hashes", "counts").groupBy("shard").cogroup(wanted.groupBy("shard")).applyInPandas(count_exactly, "lang string, phrase string, f long")
-    totals = exact.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+            rows = zip((key[same] >> np.uint64(32)).tolist(), opened.word_langs[words[same, 0]].tolist(), words[same].tolist(), counts[same].tolist(), strict=True)
+            for bucket, lang, row, n in rows:
+                lines[bucket].append((b" ".join([langs[lang], *map(opened.words.__getitem__, row)]), n))
+        out = []
+        for bucket, found in lines.items():
+            found.sort()
+            out.append((bucket, zstandard.compress(b"\n".join(t for t, _ in found), 1), zstandard.compress(np.array([n for _, n in found], np.uint32).tobytes(), 1)))
+        return pd.DataFrame(out, columns=["bucket", "phrases", "counts"])
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        total: Counter[bytes] = Counter()
+        for packed, counts in zip(group["phrases"], group["counts"], strict=True):
+            numbers = np.frombuffer(zstandard.decompress(counts), np.uint32).tolist()
+            for phrase, n in zip(zstandard.decompress(packed).split(b"\n"), numbers, strict=True):
+                total[phrase] += n
+        found = [(*phrase.decode("utf-8", "replace").split(" ", 1), n) for phrase, n in total.items() if n >= least]
+        return pd.DataFrame([(unquote(lang), phrase, n) for lang, phrase, n in found], columns=["lang", "phrase", "f"])
+
+    exact = indexes.drop("bucket", "hashes", "counts").groupBy("shard").cogroup(wanted.groupBy("shard")).applyInPandas(count_exactly, "bucket long, phrases binary, counts binary")
+    totals = exact.groupBy("bucket").applyInPandas(add_up, "lang string, phrase string, f long")
     sizes = indexes.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("l")).groupBy(F.col("l.langs").alias("lang")).agg(F.sum("l.lang_words").alias("n"))
     return stored(totals, "phrases"), sizes
 
