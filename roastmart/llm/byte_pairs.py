@@ -35,7 +35,7 @@ from roastmart.sources.feeds import read_table
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose new words share a tree, and how many words and pairs of tokens a task remembers.
-TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 20, 500_000, 1 << 20
+TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 20, 300_000, 1 << 19
 #: Words above this many bytes are not remembered.
 SHORT = 64
 NEVER = sys.maxsize
@@ -185,8 +185,10 @@ class BytePairs:
         self.words |= {w: i for w, i in found.items() if len(w) <= SHORT}
         return packed
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+def decoded(ids: np.ndarray, text: dict[int, bytes]) -> str:
+    """The text of token ids, given that of each token."""
+    return b"".join(map(text.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -223,15 +225,14 @@ def id_column(spark: SparkSession, source: str, text: Column | str) -> Column:
 
 def text_column(spark: SparkSession, source: str, ids: Column | str) -> Column:
     """The text that packed token ids stand for.  Bytes that are no UTF-8 become U+FFFD."""
-    shared = spark.sparkContext.broadcast((source, loaded(source).unlike))
+    shared = spark.sparkContext.broadcast(loaded(source).text)
 
     @F.arrow_udf(T.StringType())
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = loaded(*shared.value)
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([tokenizer.decode(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in batch], pa.string())
+            yield pa.array([decoded(np.frombuffer(ids.as_py() or b"", "<u4"), shared.value) for ids in batch], pa.string())
 
-    return decoded(ids)
+    return texts(ids)
 
 
 def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

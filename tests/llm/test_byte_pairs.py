@@ -11,7 +11,7 @@ pytest.importorskip("roastmart.llm.byte_pairs", reason="the corpus operators are
 
 from tokenizers import Tokenizer
 
-from roastmart.llm.byte_pairs import BytePairs, id_column, text_column, tokenizer_source
+from roastmart.llm.byte_pairs import BytePairs, decoded, id_column, text_column, tokenizer_source
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,9 @@ def test_ids_equal_the_library(source):
     for text, packed in zip(texts, ours.encode(texts), strict=True):
         ids = np.frombuffer(packed, "<u4")
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
-        assert ours.decode(ids) == text
+        assert decoded(ids, ours.text) == text
     broken = np.random.default_rng(2).integers(0, 50_257, (300, 8))
-    assert [ours.decode(ids) for ids in broken] == [library.decode(ids.tolist(), skip_special_tokens=False) for ids in broken]
+    assert [decoded(ids, ours.text) for ids in broken] == [library.decode(ids.tolist(), skip_special_tokens=False) for ids in broken]
 
 
 def test_columns(spark, source):
