@@ -68,6 +68,8 @@ class BytePairs:
         self.tokens = {as_bytes(name): i for name, i in vocabulary.items() if name not in self.added}
         self.text = dict.fromkeys(range(max([*vocabulary.values(), *self.added.values()]) + 1), b"")
         self.text |= {i: name for name, i in self.tokens.items()} | {i: name.encode() for name, i in self.added.items()}
+        if missing := [b for b in range(256) if bytes([b]) not in self.tokens]:
+            raise ValueError(f"the vocabulary lacks the bytes {missing}")
         self.packed = {i: i.to_bytes(4, "little") for i in self.text}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
 
@@ -105,6 +107,11 @@ class BytePairs:
             unlike += [c for i, c in enumerate(found) if i not in joined]
         return "".join(unlike)
 
+    def forget(self) -> None:
+        """Free what was remembered of texts."""
+        self.words = self.special()
+        self.pairs.clear()
+
     def special(self) -> dict[str, bytes]:
         """The added tokens, which are words by themselves wherever they stand."""
         return {name: self.packed[i] for name, i in self.added.items()}
@@ -132,30 +139,14 @@ class BytePairs:
             else:
                 y, y_until = next(rights)
 
-    def last_token(self, text: bytes, end: int, last: list[int]) -> int:
-        """The last token of the encoding of ``text[:end]``, given those of all shorter beginnings."""
-        for n in self.lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
-            token = self.tokens.get(text[end - n : end]) if n <= end else None
-            if token is None:
-                continue
-            if n == end:
-                return token
-            pair = last[end - n] << 32 | token
-            fits = self.pairs.get(pair)
-            if fits is None:
-                if len(self.pairs) >= PAIRS_KEPT:
-                    self.pairs.clear()
-                fits = self.pairs[pair] = self.side_by_side(last[end - n], token)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a byte")
-
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The packed ids of each word, by one walk through the tree of all."""
         root = Node()
         for word in words:
             root.insert(word.encode(), word)
         found = {}
+        tokens, lengths, pairs, packed, text_of = self.tokens, self.lengths, self.pairs, self.packed, self.text
+        #: The last token of the encoding of each beginning of the current branch.
         last, stack = [-1], [(root, b"")]
         while stack:
             node, before = stack.pop()
@@ -163,12 +154,24 @@ class BytePairs:
             # What is left of the branch before this one goes; the shared beginning stays.
             del last[len(before) + 1 :]
             for end in range(len(before) + 1, len(text) + 1):
-                last.append(self.last_token(text, end, last))
+                for n in lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+                    token = tokens.get(text[end - n : end]) if n <= end else None
+                    if token is None:
+                        continue
+                    if n == end:
+                        break
+                    pair = last[end - n] << 32 | token
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = pairs[pair] = self.side_by_side(last[end - n], token)
+                    if fits:
+                        break
+                last.append(token)
             if node.value is not None:
                 ids, end = [], len(text)
                 while end:
-                    ids.append(self.packed[last[end]])
-                    end -= len(self.text[last[end]])
+                    ids.append(packed[last[end]])
+                    end -= len(text_of[last[end]])
                 found[node.value] = b"".join(reversed(ids))
             stack += [(child, text) for child in node.children]
         return found
@@ -180,6 +183,8 @@ class BytePairs:
         new = {w for words, known in zip(cut, ids, strict=True) if None in known for w, i in zip(words, known, strict=True) if i is None}
         found = self.encode_words(new)
         packed = [b"".join([found[w] if i is None else i for w, i in zip(words, known, strict=True)] if None in known else known) for words, known in zip(cut, ids, strict=True)]
+        if len(self.pairs) > PAIRS_KEPT:
+            self.pairs.clear()
         if len(self.words) > WORDS_KEPT:
             self.words = self.special()
         self.words |= {w: i for w, i in found.items() if len(w) <= SHORT}
@@ -219,6 +224,8 @@ def id_column(spark: SparkSession, source: str, text: Column | str) -> Column:
                     out += tokenizer.encode(waiting)
                     waiting, size = [], 0
             yield pa.array(out + tokenizer.encode(waiting), pa.binary())
+        # The process stays, maybe for other work.
+        tokenizer.forget()
 
     return encoded(text)
 
