@@ -35,7 +35,7 @@ from roastmart.sources.feeds import read_table
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose new words share a tree, and how many words and pairs of tokens a task remembers.
-TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 20, 300_000, 1 << 19
+TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 19, 150_000, 1 << 18
 #: Words above this many bytes are not remembered.
 SHORT = 64
 NEVER = sys.maxsize
@@ -226,6 +226,7 @@ def id_column(spark: SparkSession, source: str, text: Column | str) -> Column:
             yield pa.array(out + tokenizer.encode(waiting), pa.binary())
         # The process stays, maybe for other work.
         tokenizer.forget()
+        pa.default_memory_pool().release_unused()
 
     return encoded(text)
 
@@ -238,6 +239,7 @@ def text_column(spark: SparkSession, source: str, ids: Column | str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([decoded(np.frombuffer(ids.as_py() or b"", "<u4"), shared.value) for ids in batch], pa.string())
+        pa.default_memory_pool().release_unused()
 
     return texts(ids)
 
