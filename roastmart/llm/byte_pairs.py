@@ -35,7 +35,7 @@ from roastmart.sources.feeds import read_table
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose new words share a tree, and how many words and pairs of tokens a task remembers.
-TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 19, 150_000, 1 << 18
+TOGETHER, WORDS_KEPT, PAIRS_KEPT = 1 << 19, 250_000, 1 << 19
 #: Words above this many bytes are not remembered.
 SHORT = 64
 NEVER = sys.maxsize
