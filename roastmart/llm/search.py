@@ -2,9 +2,12 @@
 
 Every task indexes its own documents in shards of a few thousand.  A shard is cut into
 blocks of neighbouring documents and knows, for each term and block, the most that the term
-can add to a score there.  For a query, the sum of these maxima bounds all scores of a block.
-Blocks are scored from the highest bound down, until the next bound is below the k-th best
-score so far.  What is passed over cannot be in the result.
+can add to a score there.  For a query, the sum of these maxima bounds all scores of a block,
+and blocks below the k-th best score so far are passed over.  In the others, terms are put in
+order of their maxima up to a pivot, where the sum first reaches that score: documents that
+hold none of the terms from the pivot on cannot reach it, so the long lists of common words
+are read only where another term has found a document.  What is passed over cannot be in the
+result.  A task carries the k-th best scores from one shard to the next.
 
 Document counts of terms, the number of documents and their mean length are those of the
 whole table, so scores of all shards compare, and the k best of their results are exact.
@@ -12,6 +15,7 @@ whole table, so scores of all shards compare, and the k best of their results ar
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,12 +27,25 @@ from pyspark.sql import functions as F
 
 from roastmart.llm.hashing import wide_word_hashes
 from roastmart.llm.store import stored
+from roastmart.session import new_run_root
 from roastmart.sources.feeds import read_table
 
 SHARD = 4096
 BLOCK = 64
-QUERIES = 1024
+#: Different words of all texts after which a shard is full, whatever its number of documents.
+POSTINGS = 1 << 19
+#: Different words of all queries that are searched for at once.
+ASKED = 1 << 20
+#: A task reads its shards one by one, and each file of shards has its own task.
+ONE_BY_ONE = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.files.maxPartitionBytes": str(1 << 26),
+    "spark.sql.files.openCostInBytes": str(1 << 26),
+}
 K1, B = 1.2, 0.75
+SHARDS = "ids binary, length binary, doc binary, term binary, tf binary, n long, words long"
+RESULT = "query_id long, doc_id long, score double"
 WORD = re.compile(r"\w+")
 
 
@@ -51,19 +68,20 @@ def index(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({k: [v.tobytes()] for k, v in arrays.items()} | {"n": [len(ids)], "words": [int(length.sum(dtype=np.int64))]})
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, texts = [], []
+        ids, texts, size = [], [], 0
         for batch in batches:
             for i, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids.append(i)
                 texts.append(terms_of(text))
-                if len(ids) == SHARD:
+                size += len(texts[-1][0])
+                if len(ids) == SHARD or size >= POSTINGS:
                     yield pack(ids, texts)
-                    ids, texts = [], []
+                    ids, texts, size = [], [], 0
         if ids:
             yield pack(ids, texts)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    return known.mapInPandas(build, "ids binary, length binary, doc binary, term binary, tf binary, n long, words long")
+    return known.mapInPandas(build, SHARDS)
 
 
 class Shard:
@@ -72,39 +90,77 @@ class Shard:
     def __init__(self, row: dict, mean: float) -> None:
         self.ids = np.frombuffer(row["ids"], np.int64)
         length = np.frombuffer(row["length"], np.int32)
-        self.doc, self.term = np.frombuffer(row["doc"], np.uint16).astype(np.int32), np.frombuffer(row["term"], np.int64)
+        self.doc, term = np.frombuffer(row["doc"], np.uint16), np.frombuffer(row["term"], np.int64)
         tf = np.frombuffer(row["tf"], np.int32)
-        self.impact = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[self.doc] / mean))
+        self.impact = tf * (K1 + 1) / (tf + (K1 * (1 - B + B * length / mean))[self.doc])
         self.blocks = -(-len(self.ids) // BLOCK)
         block = self.doc // BLOCK
-        # Runs of one term in one block, and then the same runs by term.
-        start = np.flatnonzero(np.concatenate(([True], (self.term[1:] != self.term[:-1]) | (np.diff(block) != 0)))) if len(block) else np.empty(0, np.int64)
-        self.end = np.append(start[1:], len(block))
-        order = np.argsort(self.term[start], kind="stable")
-        self.start, self.end = start[order], self.end[order]
-        self.run_term, self.run_block = self.term[self.start], block[self.start]
+        # Runs of one term in one block, by term and then by block.
+        start = np.flatnonzero(np.concatenate(([True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])))) if len(block) else np.empty(0, np.int64)
+        order = np.argsort(term[start], kind="stable")
+        self.start, self.size = start[order], np.diff(np.append(start, len(block)))[order]
+        self.block = block[self.start]
         self.most = np.maximum.reduceat(self.impact, start)[order] if len(start) else np.empty(0)
-
-    def best(self, terms: np.ndarray, idf: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` best documents with a common term; ties go to the smaller number."""
-        low, high = np.searchsorted(self.run_term, terms, "left"), np.searchsorted(self.run_term, terms, "right")
-        n = high - low
-        runs = np.arange(n.sum()) + np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n)
-        weight, block = np.repeat(idf, n), self.run_block[runs]
-        bound = np.bincount(block, weight * self.most[runs], self.blocks)
-        by_block = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[by_block], np.arange(self.blocks + 1))
-        found: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(found) == k and bound[b] * (1 + 1e-9) < -found[-1][0]):
-                break
-            own = by_block[edges[b] : edges[b + 1]]
-            size = self.end[runs[own]] - self.start[runs[own]]
-            at = np.arange(size.sum()) + np.repeat(self.start[runs[own]] - np.concatenate(([0], np.cumsum(size)[:-1])), size)
-            scores = np.bincount(self.doc[at] - b * BLOCK, np.repeat(weight[own], size) * self.impact[at], BLOCK)
-            found += [(-float(scores[i]), int(self.ids[b * BLOCK + i])) for i in np.flatnonzero(scores)]
-            found = sorted(found)[:k]
-        return [(i, -s) for s, i in found]
+        self.terms, self.first = np.unique(term[self.start], return_index=True)
+        self.first = np.append(self.first, len(start))
+
+    def _scores(self, runs: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What the postings of ``runs`` add to the score of each document, summed in the order of terms."""
+        at = _ranges(self.start[runs], self.size[runs])
+        return np.bincount(self.doc[at], np.repeat(weight, self.size[runs]) * self.impact[at], len(self.ids))
+
+    def best(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and scores of the ``k`` best documents with a common term and a score of ``least`` or more.
+
+        ``terms`` are in order.  Ties go to the smaller number.
+        """
+        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        at, idf = at[known], idf[known]
+        n = self.first[at + 1] - self.first[at]
+        runs, weight = _ranges(self.first[at], n), np.repeat(idf, n)
+        block, bounds = self.block[runs], weight * self.most[runs]
+        bound = np.bincount(block, bounds, self.blocks) * (1 + 1e-9)
+        if not least and self.blocks > 4:
+            # The k-th best score of the most promising blocks is a first lower limit.
+            top = np.zeros(self.blocks, bool)
+            top[np.argpartition(-bound, 3)[:4]] = True
+            scores = self._scores(runs[top[block]], weight[top[block]])
+            if np.count_nonzero(scores) >= k:
+                least = float(np.partition(scores, -k)[-k])
+        open_blocks = bound >= least
+        if least and open_blocks.any():
+            most = np.maximum.reduceat(bounds, np.cumsum(n) - n)
+            rising = np.argsort(most, kind="stable")
+            total = np.cumsum(most[rising]) * (1 + 1e-9)
+            pivot = int(np.searchsorted(total, least))
+            if pivot:
+                leading = np.ones(len(at), bool)
+                leading[rising[:pivot]] = False
+                chosen = np.repeat(leading, n) & open_blocks[block]
+                scores = self._scores(runs[chosen], weight[chosen])
+                found = np.flatnonzero((scores > 0) & (scores * (1 + 1e-9) + total[pivot - 1] >= least))
+                open_blocks = np.zeros(self.blocks, bool)
+                open_blocks[found // BLOCK] = True
+        chosen = open_blocks[block]
+        scores = self._scores(runs[chosen], weight[chosen])
+        found = np.flatnonzero((scores > 0) & (scores >= least))
+        found = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
+        return self.ids[found], scores[found]
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of every range, one after another."""
+    before = np.cumsum(size) - size
+    return np.arange(size.sum()) + np.repeat(start - before, size)
+
+
+def _one_by_one(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose tasks read few large rows singly."""
+    own = spark.newSession()
+    for name, value in ONE_BY_ONE.items():
+        own.conf.set(name, value)
+    return own
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -114,12 +170,14 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     the set of its text's words.  Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and
     ``score``.  Documents without a common word are no result, so queries may have fewer than
     ``k`` or none.  Rows without an id are left out; texts may be missing.  Queries are
-    dealt to the shards in blocks of about ``QUERIES``.
+    dealt to the shards in blocks of about ``ASKED`` words.  The driver passes on one block at a
+    time and lets go of it before the next.
     """
     spark = docs.sparkSession
-    shards = stored(index(docs), "search-index")
+    folder = new_run_root(spark, "search-index")
+    index(docs).write.parquet(folder)
+    shards = spark.read.schema(SHARDS).parquet(folder)
     n, words = shards.agg(F.sum("n"), F.sum("words")).first()
-    result = "query_id long, doc_id long, score double"
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     mean = max(1.0, words / n)
@@ -140,23 +198,38 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weighed = asked.join(df, "term").groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("terms"))
     weighed = stored(weighed, "search-queries")
-    blocks = -(-weighed.count() // QUERIES)
-    out = None
+    blocks = math.ceil((weighed.agg(F.sum(F.size("terms"))).first()[0] or 0) / ASKED)
+    if not blocks:
+        return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+    one_by_one = _one_by_one(spark).read.schema(SHARDS).parquet(folder)
+    results = new_run_root(spark, "search-results")
     for block in range(blocks):
-        rows = weighed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).select("query_id", "terms.term", "terms.idf").collect()
-        shared = spark.sparkContext.broadcast([(r[0], np.array(r[1], np.int64), np.array(r[2])) for r in rows])
+        rows = weighed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).select("query_id", "terms.term", "terms.idf").toArrow()
+        ids, term, weight = (rows.column(i).combine_chunks() for i in range(3))
+        edges = np.concatenate(([0], np.cumsum(term.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
+        shared = spark.sparkContext.broadcast((ids.to_numpy(), edges, term.flatten().to_numpy(), weight.flatten().to_numpy()))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            asked, edges, terms, idf = shared.value
+            best = [(np.empty(0, np.int64), np.empty(0))] * len(asked)
             for batch in batches:
                 for row in batch.to_dict("records"):
                     shard = Shard(row, mean)
-                    yield pd.DataFrame([(q, i, s) for q, terms, idf in shared.value for i, s in shard.best(terms, idf, k)], columns=["query_id", "doc_id", "score"])
-
-        found = shards.mapInPandas(search, result)
-        out = found if out is None else out.unionByName(found)
-    if out is None:
-        return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+                    for q, (ids, scores) in enumerate(best):
+                        own = slice(edges[q], edges[q + 1])
+                        found, high = shard.best(terms[own], idf[own], k, float(scores[-1]) if len(scores) == k else 0.0)
+                        if len(found):
+                            ids, scores = np.append(ids, found), np.append(scores, high)
+                            order = np.lexsort((ids, -scores))[:k]
+                            best[q] = ids[order], scores[order]
+            if best:
+                ids, scores = (np.concatenate([b[i] for b in best]) for i in (0, 1))
+                yield pd.DataFrame({"query_id": np.repeat(asked, [len(b[0]) for b in best]), "doc_id": ids, "score": scores})
+
+        one_by_one.mapInPandas(search, RESULT).write.parquet(f"{results}/{block}")
+        shared.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id"))
+    out = spark.read.schema(RESULT).parquet(*[f"{results}/{block}" for block in range(blocks)])
     return out.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
