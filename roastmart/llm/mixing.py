@@ -60,12 +60,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap:
     )
 
 
+def uniform(*of: Column | str) -> Column:
+    """A number from 0 to 1 that depends on ``of`` alone."""
+    return F.pmod(F.xxhash64(*of), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def _settle(items: Column) -> Column:
     """Settle one block: ``done`` has every decided document, ``held`` the one left undecided.
 
-    An item has ``draw`` (uniform), ``unit``, ``words`` and ``share``, the words it is
-    expected to give.  Each step moves words between the held item and the next one
-    until either gives all of its words or none.
+    An item has ``draw`` (its place in the block), ``unit``, ``words`` and ``share``, the words
+    it is expected to give.  Each step moves words between the held item and the next one
+    until either gives all of its words or none.  The direction is drawn for the pair, apart
+    from the order, so that every item is taken with a probability of ``share / words``.
     """
     done_type = "array<struct<unit:long,taken:int>>"
     item_type = "struct<draw:double,unit:long,words:double,share:double>"
@@ -81,7 +87,7 @@ def _settle(items: Column) -> Column:
         a = acc["held"]
         room_a, room_b = a["words"] - a["share"], b["words"] - b["share"]
         to_a, to_b = F.least(room_a, b["share"]), F.least(room_b, a["share"])
-        grow_a = b["draw"] * (to_a + to_b) < to_b
+        grow_a = uniform(a["unit"], b["unit"]) * (to_a + to_b) < to_b
         case = (
             F.when(grow_a & (room_a <= b["share"]), F.struct(decided(a, 1).alias("d"), holding(b, b["share"] - room_a).alias("h")))
             .when(grow_a, F.struct(decided(b, 0).alias("d"), holding(a, a["share"] + b["share"]).alias("h")))
@@ -105,7 +111,7 @@ def pivotal_rounding(units: DataFrame, seed: int = 0, block: int = BLOCK) -> Dat
     0 and ``words``.  Returns ``unit`` and ``taken``.  Draws come from hashes of the
     unit, so that a repeated run decides alike.
     """
-    draw = F.pmod(F.xxhash64("unit", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    draw = uniform("unit", F.lit(seed))
     counts = units.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
     left = (
         units.join(counts, F.col("source").eqNullSafe(F.col("of")))
