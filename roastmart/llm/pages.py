@@ -4,8 +4,8 @@ A page's tag paths, from the root to each text, separate its article from the re
 article paths carry long texts with punctuation, menus and link lists short ones without.
 Per path, the text length and the punctuation per text node are aggregated, multiplied and
 smoothed along the page; paths above a share of the mean select the content nodes.  The
-article is all sections that hold them, with their short headings and lines.  Elements that
-name themselves as something else (menus, footers, forms, adverts, comments) do not count.
+article is all sections that hold them, with their short headings and lines.  Where a page
+marks no article, lists of mere links are left out first.  Elements that name themselves as something else (menus, footers, forms, adverts, comments) do not count.
 """
 
 from __future__ import annotations
@@ -38,14 +38,14 @@ SKIPPED = frozenset(
 )
 #: Names in ``class``, ``id`` or ``role`` that page templates give to what is not the article.
 OTHER_PARTS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs alert alerts comment commentlist comments complementary contentinfo cookie "
     "cookies consent disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related replies search "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 #: What those names are combined with, as in ``cookie-notice`` or ``site-footer``.  States such as ``has-sidebar`` name no part.
 BESIDE = frozenset(
     "area bar block bottom box buttons column container entry form global header icons inner item left links list main media page post posts primary "
-    "right secondary section site slot top unit wrap wrapper".split()
+    "reader readers right secondary section site slot top unit wrap wrapper".split()
 )
 #: A start tag of the key's kind ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -155,6 +155,26 @@ def _inside(page: _Page, tops: set[int]) -> list[bool]:
     return inside
 
 
+def _link_lists(page: _Page) -> set[int]:
+    """Elements that hold three links or more and hardly any other text, as menus without a name do."""
+    in_link = _inside(page, {e for e, tag in enumerate(page.tag) if tag == "a"})
+    size, linked, links, longest = ([0] * len(page.tag) for _ in range(4))
+    for e in {n[1] for n in page.nodes if page.tag[n[1]] == "a" and not n[3].isspace()}:
+        links[e] = 1
+    for _, e, _, data in page.nodes:
+        letters = sum(map(str.isalnum, data))
+        size[e] += letters
+        if in_link[e]:
+            linked[e] += letters
+        else:
+            longest[e] = max(longest[e], letters)
+    for e in range(len(size) - 1, 0, -1):
+        longest[page.parent[e]] = max(longest[page.parent[e]], longest[e])
+        for held in (size, linked, links):
+            held[page.parent[e]] += held[e]
+    return {e for e, n in enumerate(links) if n >= 3 and linked[e] >= 0.9 * size[e] and longest[e] <= 10}
+
+
 def _article(page: _Page) -> list[bool]:
     """Whether the text of each element belongs to the article."""
     nodes = [n for n in page.nodes if not n[3].isspace()]
@@ -179,9 +199,10 @@ def _article(page: _Page) -> list[bool]:
     named = {e for e, tag in enumerate(page.tag) if tag in ARTICLES and held[e]}
     if named:
         return _inside(page, named)
-    linked = sum(n for (_, e, _, _), n in zip(nodes, length, strict=True) if page.tag[e] == "a")
-    if linked >= 0.5 * length.sum():
-        return _inside(page, set())
+    lists = _inside(page, _link_lists(page))
+    if any(lists):
+        page.nodes = [n for n in page.nodes if not lists[n[1]]]
+        return _article(page)
     best = max(e for e in range(len(held)) if held[e] >= 0.8 * held[0])
     while best and page.tag[best] not in SECTIONS:
         best = page.parent[best]
