@@ -10,6 +10,7 @@ what no heuristic looks at.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +30,17 @@ SYMBOLS = "#$%&*<=>\\^|~"
 BARE = "|-*=+~/"
 
 
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = re.compile(f"[{SPACELESS}]")
+UNIT = re.compile(f"[{SPACELESS}]|[^\\s{SPACELESS}]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Words of a text; in scripts without spaces, its characters."""
+    return text.split() if text.isascii() or not UNSPACED.search(text) else UNIT.findall(text)
+
+
 def votes(words: list[str], text: str) -> tuple[int, ...]:
     """One vote per heuristic: symbols, bare marks, capitals, stacked marks, repeated words, variety, word length."""
     n = len(words)
@@ -117,7 +129,7 @@ def train(docs: DataFrame, sample: int = 4000) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
-            seen.update(votes(t.split(), t) for t in batch["text"])
+            seen.update(votes(words_of(t), t) for t in batch["text"])
         if seen:
             yield pd.DataFrame({"votes": [list(v) for v in seen], "n": list(seen.values())})
 
@@ -126,7 +138,7 @@ def train(docs: DataFrame, sample: int = 4000) -> np.ndarray:
     total = sum(r["n"] for r in found)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        words = [t.split() for t in group["text"]]
+        words = [words_of(t) for t in group["text"]]
         kept = [i for i, w in enumerate(words) if w]
         target = np.array([good.get(votes(words[i], group["text"].iloc[i]), 0.5) for i in kept])
         return pd.DataFrame({"weights": [fitted([features(words[i]) for i in kept], target)]})
@@ -142,7 +154,7 @@ def quality_column(spark: SparkSession, weights: np.ndarray):
     shared = spark.sparkContext.broadcast(weights)
 
     def score(text: str | None) -> float:
-        words = (text or "").split()
+        words = words_of(text or "")
         if not words:
             return 0.0
         keys, values = features(words)
