@@ -87,6 +87,17 @@ def file_headers(spark: SparkSession, path: str | list[str], width: int) -> Data
     return rows.groupBy("__file").agg(F.min_by(labels(width), "__row").alias("__layout"))
 
 
+def whole_headers(spark: SparkSession, path: str | list[str], least: int = 0) -> tuple[DataFrame, int]:
+    """``file_headers`` with room for every column of every file, and that number of cells."""
+    width = max(least, len(header_names(spark, path))) + SPARE_COLUMNS
+    headers = file_headers(spark, path, width)
+    # A header that fills the last cell may go on behind it.
+    while headers.where(F.element_at("__layout", -1).isNotNull()).head():
+        width *= 2
+        headers = file_headers(spark, path, width)
+    return headers, width
+
+
 def read_feed(spark: SparkSession, path: str | list[str], fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Read a raw CSV feed with a fixed schema, binding each file's columns by its own header.
 
@@ -97,12 +108,7 @@ def read_feed(spark: SparkSession, path: str | list[str], fields: list[tuple[str
     is kept.
     """
     names = [name.lower() for name, _ in fields]
-    width = max(len(names), len(header_names(spark, path))) + SPARE_COLUMNS
-    headers = file_headers(spark, path, width)
-    # A header that fills the last cell may go on behind it.
-    while headers.where(F.element_at("__layout", -1).isNotNull()).head():
-        width *= 2
-        headers = file_headers(spark, path, width)
+    headers, width = whole_headers(spark, path, len(names))
     known = F.size(F.array_intersect("__layout", F.array(*[F.lit(n) for n in names])))
     # Values are hardly ever column names, so a few names tell a header among any extra columns.
     is_header = (known >= 3) | (known * 2 > F.size(F.array_compact("__layout")))
@@ -136,25 +142,64 @@ def read_target_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_feed(spark, path, schemas.TARGET_FIELDS)
 
 
+def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The narrowest type that holds the values of both."""
+    numbers = [T.IntegerType(), T.LongType(), T.DoubleType()]
+    if a == b:
+        return a
+    if a in numbers and b in numbers:
+        return max(a, b, key=numbers.index)
+    if {a, b} == {T.DateType(), T.TimestampType()}:
+        return T.TimestampType()
+    return T.StringType()
+
+
+def csv_columns(spark: SparkSession, path: str) -> list[T.StructField]:
+    """Columns of all CSV files of a folder with types inferred from their values.
+
+    Files that share a header are read together, and their columns are merged by name,
+    whatever their order or capitals.  Columns that only some files have follow the others.
+    A column without any value says nothing about its type; it is text if no file has one.
+    """
+    headers, _ = whole_headers(spark, path)
+    layouts = headers.groupBy("__layout").agg(F.array_sort(F.collect_list("__file")).alias("files")).sort("files").collect()
+    found: dict[str, T.StructField] = {}
+    for _, files in layouts:
+        own = path if len(layouts) == 1 else [exact_path(plain_name(f)) for f in files]
+        df = csv_options(spark.read).option("inferSchema", True).csv(own)
+        texts = [f.name for f in df.schema if f.dataType == T.StringType()]
+        # Only columns inferred as text may be empty ones.
+        held = df.agg(*[F.count(F.nullif(F.col(f"`{c}`"), F.lit(""))).alias(str(i)) for i, c in enumerate(texts)]).first() if texts else ()
+        empty = {c for c, n in zip(texts, held, strict=True) if not n}
+        for field in df.schema:
+            key, dtype = field.name.strip().lower(), T.NullType() if field.name in empty else field.dataType
+            known = found.setdefault(key, T.StructField(field.name.strip(), dtype))
+            if known.dataType == T.NullType():
+                known.dataType = dtype
+            elif dtype != T.NullType():
+                known.dataType = wider_type(known.dataType, dtype)
+    return [T.StructField(f.name, T.StringType() if f.dataType == T.NullType() else f.dataType) for f in found.values()]
+
+
 def discover_schema(spark: SparkSession, path: str, fmt: str, dataset: str | None = None) -> DataFrame:
     """Infer a dataset's columns, types and partition keys, as a catalog crawler would.
 
-    CSV types are inferred from the data; Parquet schemas are merged over all files and
+    CSV types are inferred from the data, by column name over all files; Parquet schemas are merged over all files and
     partition folders (``key=value``) are discovered.  Returns one row per column:
     dataset, position, column, type, is_partition.
     """
     if fmt == "csv":
-        df = csv_options(spark.read).option("inferSchema", True).csv(path)
-        partitions: set[str] = set()
+        fields, partitions = csv_columns(spark, path), set()
     elif fmt == "parquet":
         df = spark.read.option("mergeSchema", True).parquet(path)
         one = df.select("_metadata.file_path").first()
         partitions = set(df.columns) - set(spark.read.parquet(one[0]).columns) if one else set()
+        fields = df.schema.fields
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     rows = [
         (dataset or path, i + 1, f.name, f.dataType.simpleString(), f.name in partitions)
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
     return spark.createDataFrame(
         rows, "dataset string, position int, column string, type string, is_partition boolean"

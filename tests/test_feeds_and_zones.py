@@ -182,3 +182,14 @@ def test_sql_over_the_conformed_tables(spark, sf0001):
     report = sales.rolling_by_category(jobs.receipts_star(spark, sf0001))
     assert found.n >= read_table(spark, sf0001, RECEIPTS).distinct().count() * 0.9
     assert report.count() and jobs.query_conformed_tables_job(spark, sf0001).columns == ["neighbourhood", "year", "monthno", "stock_rows", "wasted"]
+
+
+def test_types_follow_column_names_in_every_file(spark, tmp_path):
+    """The files are made up: other orders and capitals, a wider number, a column without values."""
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.csv").write_text("id,day,note\n1,2024-01-02,\n")
+    (feed / "b.csv").write_text("DAY,Note,ID,price\n2024-02-03,,5000000000,1.5\n")
+    (feed / "c.csv").write_text("day,id,note\n2024-02-03,7,12\n")
+    found = {r["column"]: r["type"] for r in discover_schema(spark, str(feed), "csv").collect()}
+    assert found == {"id": "bigint", "day": "date", "note": "int", "price": "double"}

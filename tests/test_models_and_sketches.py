@@ -7,6 +7,8 @@ import os
 import pytest
 
 from roastmart import jobs
+from roastmart.plans import models
+from roastmart.sources.feeds import RECEIPTS, read_table
 from tests.conftest import data_root, duck
 
 
@@ -112,3 +114,11 @@ def test_segments_cover_every_registered_customer(spark, tables):
     rows = seg.select("customerno", "segment").collect()
     assert len(rows) == expected == len({r.customerno for r in rows})
     assert {r.segment for r in rows} <= set(range(4))
+
+
+@pytest.mark.parametrize(("first", "months"), [(1, [(2025, 1), (2025, 2), (2025, 3)]), (11, [(2025, 11), (2025, 12), (2026, 1)])])
+def test_forecasts_pass_the_turn_of_the_year(spark, tables, first, months):
+    receipts = read_table(spark, tables, RECEIPTS)
+    found = models.monthly_units_forecast(receipts, 2025, first).toPandas()
+    assert len(found) and found["forecast_units"].notna().all()
+    assert sorted(set(zip(found["year"], found["month"], strict=True))) == months
