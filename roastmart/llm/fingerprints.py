@@ -2,10 +2,10 @@
 
 I-Match keeps the terms of a text whose inverse document frequency lies in a chosen
 band, sorts them and hashes them into one value.  One changed term changes the value, so
-several random subsets of the lexicon are hashed beside each other.  How large a subset
-should be depends on the text's length, so every subset is a chain of nested ones, each
-half of the one before, and a text uses the smallest that still holds one of its terms.
-The share of equal hashes then follows the share of common terms, for texts of any length.
+fixed random subsets of the lexicon are hashed beside the whole: ``DRAWS`` of each size in
+``SIZES``.  Large subsets hold many terms of a text and tell close copies apart, small ones
+still agree after long edits.  Two fingerprints are alike by the share of equal hashes
+among the subsets that hold a term of either text.
 
 The lexicon is hashed: a term is one of ``2**TERM_BITS`` numbers.  Its document counts are
 a table of fixed size however large the corpus is, and collisions add less than
@@ -27,10 +27,15 @@ from roastmart.llm.hashing import ODD, mixed, word_hashes
 
 TERM_BITS = 20
 SLICES = 256
-LEXICONS = 16
+#: Subsets hold one in 2**size terms of the lexicon.
+SIZES = (3, 5, 7, 9)
+DRAWS = 16
+HASHES = 1 + DRAWS * len(SIZES)
+#: Hexadecimal digits of a hash; zeros stand for a subset without terms of the text.
+DIGITS = 4
 EDGE = ".,;:!?\"'()[]{}<>*#%$&|-_/\\"
 
-_SEEDS = (np.arange(1, LEXICONS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
+_SEEDS = (np.arange(1, DRAWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
 
 
 def term_ids(text: str | None) -> np.ndarray:
@@ -46,15 +51,15 @@ def term_ids(text: str | None) -> np.ndarray:
 
 
 def fingerprint(ids: np.ndarray) -> str:
-    """``LEXICONS`` hashes of eight hexadecimal digits each."""
+    """The hash of all terms, then one for every subset of the lexicon."""
     if not len(ids):
-        return "0" * (8 * LEXICONS)
+        return "0" * (DIGITS * HASHES)
     draws = mixed((ids.astype(np.uint64) + np.uint64(1)) * ODD ^ _SEEDS)
-    # The smallest nested subset that is not empty: draws below the power of two above the least draw.
-    least = (draws >> np.uint64(12)).min(axis=1, keepdims=True)
-    edge = np.exp2(np.floor(np.log2(least.astype(np.float64) + 1)) + 1)
-    kept = np.where((draws >> np.uint64(12)).astype(np.float64) < edge, mixed(draws + np.uint64(1)), np.uint64(0))
-    return (kept.sum(axis=1, dtype=np.uint64) >> np.uint64(32)).astype(">u4").tobytes().hex()
+    terms = mixed(draws + np.uint64(1))
+    sums = [terms[:1].sum(axis=1, dtype=np.uint64)]
+    sums += [np.where(draws < np.uint64(1 << (64 - size)), terms, np.uint64(0)).sum(axis=1, dtype=np.uint64) for size in SIZES]
+    found = np.concatenate(sums)
+    return np.where(found > 0, np.maximum(found >> np.uint64(48), np.uint64(1)), np.uint64(0)).astype(">u2").tobytes().hex()
 
 
 def lexicon(texts: DataFrame, column: str, least_share: float = 0.001, most_share: float = 0.1) -> np.ndarray:
@@ -119,6 +124,12 @@ def fingerprint_column(spark, inside: np.ndarray):
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes in two fingerprints, 0 to 1."""
-    same = [(F.substr(a, F.lit(8 * k + 1), F.lit(8)) == F.substr(b, F.lit(8 * k + 1), F.lit(8))).cast("int") for k in range(LEXICONS)]
-    return sum(same[1:], same[0]) / F.lit(float(LEXICONS))
+    """Share of equal hashes among the subsets with a term of either text, 0 to 1; 1 for two texts without terms."""
+
+    def at(x: Column, place: Column) -> Column:
+        return F.substr(x, place, F.lit(DIGITS))
+
+    places = F.array(*[F.lit(DIGITS * k + 1) for k in range(HASHES)])
+    held = F.filter(places, lambda p: (at(a, p) != "0" * DIGITS) | (at(b, p) != "0" * DIGITS))
+    same = F.filter(held, lambda p: at(a, p) == at(b, p))
+    return F.when(a.isNotNull() & b.isNotNull(), F.when(F.size(held) == 0, F.lit(1.0)).otherwise(F.size(same) / F.size(held)))
