@@ -7,15 +7,18 @@ A chunk cannot know where the piece across its left edge begins, so it tries eve
 that could lie there.  A sequence of pieces is the encoding of a text exactly when every two
 neighbours are the encoding of their joined text.  In max-plus terms such a step weighs 0
 and any other minus infinity.  The chunk's transfer matrix holds the best weight from each
-piece across its left edge to each across its right edge.  The product of all matrices
-leaves one way through the document, which gives every chunk its two edge pieces, and from
-them each chunk traces its own pieces back, independently of the others.
+piece across its left edge to each across its right edge.  Matrices are combined
+associatively: runs of neighbours are multiplied side by side, then the products of a
+document's runs.  That leaves one way through the document, which gives every run and then
+every chunk its two edge pieces, and from them each chunk traces its own pieces back,
+independently of the others.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roastmart.llm.store import stored
 from roastmart.sources.feeds import read_table
 
 SPACE = "▁"
@@ -32,6 +36,10 @@ SPACE = "▁"
 WALL = ""
 CHUNK = 1 << 16
 CACHE = 1 << 17
+#: Neighbouring chunks whose matrices are multiplied in one task.  The longest text that a row can hold has 512 such runs.
+RUN = 64
+#: Ids of a text that are turned into Python objects at a time.
+MANY = 1 << 16
 
 #: Texts that a task handles at a time as Python objects.
 FEW = 100
@@ -40,6 +48,9 @@ IDS = pa.list_(pa.int32())
 #: A piece across an edge: where it starts and ends, counted from the edge.  (0, 0) at the start of a text.
 Edge = tuple[int, int]
 
+#: The finite entries of a transfer matrix: left edge piece, right edge piece.
+Matrix = list[tuple[int, int, int, int]]
+
 
 class Pieces:
     """A SentencePiece model with byte fallback, from the bytes of its file."""
@@ -69,12 +80,21 @@ class Pieces:
             found.append(pa.array(self.model.encode([t or "" for t in texts.slice(i, FEW).to_pylist()], num_threads=1), IDS))
         return pa.concat_arrays(found)
 
-    def decode(self, ids: np.ndarray, first: bool = True) -> str:
-        """The text of ids; those after the ``first`` chunk keep a leading space."""
-        if self.bound[ids].any():
-            return self.model.decode(ids.tolist() if first else [*self.ids[SPACE], *ids.tolist()])
-        text = "".join(map(self.plain.__getitem__, ids.tolist()))
-        return text[1:] if first and text[:1] == " " else text
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids, a stretch at a time; a stretch ends where no character spans several ids."""
+        out, at = [], 0
+        while at < len(ids):
+            end = at + MANY
+            while end < len(ids) and self.bound[ids[end]]:
+                end += 1
+            part = ids[at:end]
+            if self.bound[part].any():
+                out.append(self.model.decode([*self.ids[SPACE], *part.tolist()] if at else part.tolist()))
+            else:
+                text = "".join(map(self.plain.__getitem__, part.tolist()))
+                out.append(text[1:] if not at and text[:1] == " " else text)
+            at = end
+        return "".join(out)
 
     def ids_of(self, piece: str) -> list[int]:
         return self.ids.get(piece) or self.model.encode(WALL + piece)[self.wall :]
@@ -131,8 +151,8 @@ class Pieces:
                     put(p, p + len(piece), bits)
         return exits, before
 
-    def transfer(self, text: str, begin: int, end: int) -> list[tuple[int, int, int, int]]:
-        """The finite entries of a chunk's transfer matrix: left edge piece, right edge piece."""
+    def transfer(self, text: str, begin: int, end: int) -> Matrix:
+        """A chunk's transfer matrix."""
         entries = self.edges(text, begin)
         exits, _ = self.steps(text, begin, end, entries)
         return [(*e, a - end, b - end) for (a, b), bits in exits.items() for k, e in enumerate(entries) if bits >> k & 1]
@@ -147,20 +167,36 @@ class Pieces:
         return [i for piece in reversed(pieces) for i in self.ids_of(piece)]
 
 
-def way_through(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[Edge, Edge]]:
-    """The edge pieces of every chunk on the one way of weight 0 through all matrices; the last ends with the text."""
-    reached = [{(0, 0)}]
+def product(left: Matrix, right: Matrix) -> Matrix:
+    """The matrix of two neighbouring stretches of text as one."""
+    onward: dict[Edge, list[Edge]] = {}
+    for a, b, c, d in right:
+        onward.setdefault((a, b), []).append((c, d))
+    return sorted({(a, b, *end) for a, b, c, d in left for end in onward.get((c, d), ())})
+
+
+def way_through(matrices: list[Matrix], first: Edge = (0, 0), last: Edge | None = None) -> list[tuple[int, int, int, int]]:
+    """The edge pieces of every stretch on the one way of weight 0 from ``first`` to ``last``, by default to the end of the text."""
+    reached = [{first}]
     for m in matrices:
         reached.append({(c, d) for a, b, c, d in m if (a, b) in reached[-1]})
-    right = next(e for e in reached[-1] if e[1] == 0)
+    right = last or next(e for e in reached[-1] if e[1] == 0)
     out = []
     for m, left in zip(reversed(matrices), reversed(reached[:-1]), strict=True):
         entry = next((a, b) for a, b, c, d in m if (c, d) == right and (a, b) in left)
-        out.append((entry, right))
+        out.append((*entry, *right))
         right = entry
     return out[::-1]
 
 
+def as_matrix(entries: Iterable[dict[str, int]]) -> Matrix:
+    return [(e["a"], e["b"], e["c"], e["d"]) for e in entries]
+
+
+def as_rows(matrix: Matrix) -> list[dict[str, int]]:
+    return [dict(zip("abcd", e, strict=True)) for e in matrix]
+
+
 def model_bytes(path: str | None = None) -> bytes:
     """The model file on the driver; by default ``piece_bpe_32k.model`` in the folder of ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -170,10 +206,9 @@ def model_bytes(path: str | None = None) -> bytes:
 def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     """Token ids of every row of ``docs``.
 
-    Returns the columns of ``docs`` without ``text``, with ``piece_chunk`` (from 0) and
-    ``token_ids``.  Texts of up to ``chunk`` code points have one row, longer ones a row per
-    chunk, whose ids in order are those of the whole text.  Missing and empty texts have one
-    row without ids.
+    Returns the columns of ``docs`` without ``text``, with ``token_ids``, which replaces a
+    column of that name.  Texts of more than ``chunk`` code points are encoded in chunks.
+    Missing and empty texts have no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     held: dict[str, Pieces] = {}
@@ -188,57 +223,73 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
         for texts in batches:
             yield pieces().encode(texts)
 
-    matrix_type = "array<struct<a:int,b:int,c:int,d:int>>"
+    edge_pair = "struct<a:int,b:int,c:int,d:int>"
 
-    @F.pandas_udf(matrix_type)
+    @F.pandas_udf(f"array<{edge_pair}>")
     def matrix(text: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip("abcd", e, strict=True)) for e in pieces().transfer(*x)] for x in zip(text, begin, end, strict=True)], dtype=object)
+        return pd.Series([as_rows(pieces().transfer(*x)) for x in zip(text, begin, end, strict=True)], dtype=object)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def traced(text: pd.Series, begin: pd.Series, end: pd.Series, way: pd.DataFrame) -> pd.Series:
         rows = zip(text, begin, end, way.itertuples(index=False), strict=True)
         return pd.Series([pieces().trace(t, i, j, (w.a, w.b), (w.c, w.d)) for t, i, j, w in rows], dtype=object)
 
-    def combine(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("piece_chunk")
-        way = way_through([[(e["a"], e["b"], e["c"], e["d"]) for e in m] for m in group["matrix"]])
-        return pd.DataFrame({"text_key": group["text_key"], "piece_chunk": group["piece_chunk"], **{n: [e[i][j] for e in way] for n, i, j in (("a", 0, 0), ("b", 0, 1), ("c", 1, 0), ("d", 1, 1))}})
+    def multiplied(run: pd.DataFrame) -> pd.DataFrame:
+        whole_run = reduce(product, map(as_matrix, run.sort_values("chunk")["matrix"]))
+        return pd.DataFrame({"text_key": run["text_key"].iloc[:1], "run": run["run"].iloc[:1], "matrix": [as_rows(whole_run)]})
+
+    def between_runs(text: pd.DataFrame) -> pd.DataFrame:
+        text = text.sort_values("run")
+        return pd.DataFrame({"text_key": text["text_key"], "run": text["run"], "ends": as_rows(way_through([as_matrix(m) for m in text["matrix"]]))})
+
+    def between_chunks(run: pd.DataFrame) -> pd.DataFrame:
+        run = run.sort_values("chunk")
+        ends = run["ends"].iloc[0]
+        way = way_through([as_matrix(m) for m in run["matrix"]], (ends["a"], ends["b"]), (ends["c"], ends["d"]))
+        return pd.DataFrame({"text_key": run["text_key"], "chunk": run["chunk"], "way": as_rows(way)})
 
-    kept = [f"`{c}`" for c in docs.columns if c != "text"]
+    # Other columns travel as one, so that their names meet none of those used here.
+    names = [c for c in docs.columns if c not in ("text", "token_ids")]
+    others = F.struct(*[F.col(f"`{c}`") for c in names]).alias("others")
     small = F.coalesce(F.length("text"), F.lit(0)) <= chunk
-    short = docs.where(small).select(*kept, F.lit(0).alias("piece_chunk"), whole("text").alias("token_ids"))
+    short = docs.where(small).select(others, whole("text").alias("token_ids"))
 
     # Chunks carry the characters around them that a piece across an edge may hold.
     margin = 64
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    giant = docs.where(~small).select(*kept, F.sha2("text", 256).alias("text_key"), marked.alias("marked"))
+    giant = docs.where(~small).select(others, F.sha2("text", 256).alias("text_key"), "text")
+    marked = giant.select("text_key", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("marked"))
     last = F.floor((F.length("marked") - 1) / chunk).cast("int")
-    chunks = giant.withColumn("piece_chunk", F.explode(F.sequence(F.lit(0), last)))
-    begin = F.col("piece_chunk") * chunk
+    chunks = marked.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+    begin = F.col("chunk") * chunk
     start = F.greatest(begin - margin, F.lit(0))
+    # Equal texts are encoded once.
     chunks = chunks.select(
-        *kept, "text_key", "piece_chunk", F.substr("marked", start + 1, F.lit(chunk + 2 * margin)).alias("part"),
+        "text_key", "chunk", F.floor(F.col("chunk") / RUN).cast("int").alias("run"), F.substr("marked", start + 1, F.lit(chunk + 2 * margin)).alias("part"),
         (begin - start).alias("begin"), (F.least(begin + chunk, F.length("marked")) - start).alias("end"),
-    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_key", "piece_chunk")
-    matrices = chunks.dropDuplicates(["text_key", "piece_chunk"]).select("text_key", "piece_chunk", matrix("part", "begin", "end").alias("matrix"))
-    ways = matrices.groupBy("text_key").applyInPandas(combine, "text_key string, piece_chunk int, a int, b int, c int, d int")
-    long = chunks.join(ways, ["text_key", "piece_chunk"]).select(*kept, "piece_chunk", traced("part", "begin", "end", F.struct("a", "b", "c", "d")).alias("token_ids"))
-    return short.unionByName(long)
+    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_key", "chunk").dropDuplicates(["text_key", "chunk"])
+    chunks = stored(chunks.withColumn("matrix", matrix("part", "begin", "end")), "text-chunks")
+    matrices = chunks.select("text_key", "chunk", "run", "matrix")
+    runs = matrices.groupBy("text_key", "run").applyInPandas(multiplied, f"text_key string, run int, matrix array<{edge_pair}>")
+    ends = runs.groupBy("text_key").applyInPandas(between_runs, f"text_key string, run int, ends {edge_pair}")
+    ways = matrices.join(ends, ["text_key", "run"]).groupBy("text_key", "run").applyInPandas(between_chunks, f"text_key string, chunk int, way {edge_pair}")
+    parts = chunks.join(ways, ["text_key", "chunk"]).select("text_key", "chunk", traced("part", "begin", "end", "way").alias("ids"))
+    ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda p: p["ids"]))
+    long = giant.drop("text").join(parts.groupBy("text_key").agg(ids.alias("token_ids")), "text_key").select("others", "token_ids")
+    return short.unionByName(long).select(*[F.col(f"others.`{c}`") for c in names], "token_ids")
 
 
 def decoded_column(spark: SparkSession, model: bytes):
-    """A function from ``token_ids`` and ``piece_chunk`` to the text they stand for."""
+    """A function from ``token_ids`` to the text they stand for."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.StringType())
-    def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
-        for ids, chunk in batches:
+        for ids in batches:
             values, edges = ids.values.to_numpy(), ids.offsets.to_numpy()
-            first = (chunk.to_numpy(zero_copy_only=False) == 0).tolist()
             found = [pa.array([], pa.string())]
             for i in range(0, len(ids), FEW):
-                found.append(pa.array([pieces.decode(values[edges[k] : edges[k + 1]], first[k]) for k in range(i, min(i + FEW, len(ids)))], pa.string()))
+                found.append(pa.array([pieces.decode(values[edges[k] : edges[k + 1]]) for k in range(i, min(i + FEW, len(ids)))], pa.string()))
             yield pa.concat_arrays(found)
 
     return of
@@ -253,5 +304,5 @@ def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document of ``documents``, with the digest of the text decoded from them."""
     model = model_bytes()
     tokens = encoded(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), model)
-    text = decoded_column(spark, model)("token_ids", "piece_chunk")
+    text = decoded_column(spark, model)("token_ids")
     return tokens.withColumn("n_tokens", F.size("token_ids")).withColumn("decoded_sha256", F.sha2(text, 256))
