@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -115,22 +116,24 @@ class FullTexts:
 
     A text as like a licence as needed has some words in a row in common with it.  They
     tell where in the text the licence would start; there, the part with the most word pairs
-    of the licence is compared.  The files serve for comparing only: that of the AGPL is the
-    GPL's text with the AGPL's names and section 13, so its preamble is not the original.
+    of the licence is compared.  The AGPL shares nearly all of its text with the GPL, so it is compared
+    with that text under its own name.
     """
 
     def __init__(self) -> None:
         folder = resources.files("roastmart.llm") / "licence_texts"
         self.texts = []
         self.rows: dict[tuple[str, ...], list[tuple[int, int]]] = {}
-        for file in sorted(folder.iterdir(), key=lambda f: f.name):
-            words = WORD.findall(file.read_text(encoding="utf-8").lower())
+        texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8").lower() for file in folder.iterdir()}
+        texts["AGPL-3.0-only"] = re.sub(r"gnu\s+general", "gnu affero general", texts["GPL-3.0-only"])
+        for name, text in sorted(texts.items()):
+            words = WORD.findall(text)
             rows = list(self.in_rows(words))
             once = Counter(rows)
             for at, row in enumerate(rows):
                 if once[row] == 1:
                     self.rows.setdefault(row, []).append((len(self.texts), at))
-            self.texts.append((file.name.removesuffix(".txt"), word_pairs(words), title(words)))
+            self.texts.append((name, word_pairs(words), title(words)))
 
     @staticmethod
     def in_rows(words: list[str]) -> Iterator[tuple[str, ...]]:
@@ -220,12 +223,13 @@ class Scanner:
 
     @staticmethod
     def chosen(*groups: list[tuple[float, int, int, str]]) -> list[tuple[str, int, int, float]]:
-        chosen: list[tuple[str, int, int, float]] = []
+        chosen: list[tuple[int, int, str, float]] = []  # In order of their place, so that only neighbours can overlap.
         for found in groups:
             for score, a, b, name in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1])):
-                if all(b <= s or s + n <= a for _, s, n, _ in chosen):
-                    chosen.append((name, a, b - a, score))
-        return sorted(chosen, key=lambda c: c[1])
+                at = bisect(chosen, a, key=lambda c: c[0])
+                if (at == 0 or chosen[at - 1][1] <= a) and (at == len(chosen) or b <= chosen[at][0]):
+                    chosen.insert(at, (a, b, name, score))
+        return [(name, a, b - a, score) for a, b, name, score in chosen]
 
     def notices(self, text: str) -> list[tuple[float, int, int, str]]:
         """Coefficient, start, end and licence of each passage that is like a template."""
