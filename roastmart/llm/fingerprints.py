@@ -20,8 +20,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roastmart.llm.hashing import ODD, mixed, word_hashes
 
@@ -123,13 +124,20 @@ def fingerprint_column(spark, inside: np.ndarray):
     return of
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets with a term of either text, 0 to 1; 1 for two texts without terms."""
+def hashes(fingerprints: pa.Array) -> np.ndarray:
+    """A row of hashes for each fingerprint, missing ones as those of texts without terms."""
+    filled = fingerprints.fill_null("0" * (DIGITS * HASHES)).to_pylist()
+    return np.frombuffer("".join(filled).encode(), f"S{DIGITS}").reshape(-1, HASHES)
 
-    def at(x: Column, place: Column) -> Column:
-        return F.substr(x, place, F.lit(DIGITS))
 
-    places = F.array(*[F.lit(DIGITS * k + 1) for k in range(HASHES)])
-    held = F.filter(places, lambda p: (at(a, p) != "0" * DIGITS) | (at(b, p) != "0" * DIGITS))
-    same = F.filter(held, lambda p: at(a, p) == at(b, p))
-    return F.when(a.isNotNull() & b.isNotNull(), F.when(F.size(held) == 0, F.lit(1.0)).otherwise(F.size(same) / F.size(held)))
+@F.arrow_udf(T.DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Share of equal hashes among the subsets with a term of either text, 0 to 1.
+
+    It is 1 for two texts without terms, and null where a fingerprint is missing.
+    """
+    ours, theirs, none = hashes(a), hashes(b), b"0" * DIGITS
+    held = (ours != none) | (theirs != none)
+    same, n = ((ours == theirs) & held).sum(axis=1), held.sum(axis=1)
+    missing = np.logical_or(*(x.is_null().to_numpy(zero_copy_only=False) for x in (a, b)))
+    return pa.array(np.where(n > 0, same / np.maximum(n, 1), 1.0), mask=missing)
