@@ -262,17 +262,19 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     chunks = marked.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
     begin = F.col("chunk") * chunk
     start = F.greatest(begin - margin, F.lit(0))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal texts are encoded once.
     chunks = chunks.select(
         "text_key", "chunk", F.floor(F.col("chunk") / RUN).cast("int").alias("run"), F.substr("marked", start + 1, F.lit(chunk + 2 * margin)).alias("part"),
         (begin - start).alias("begin"), (F.least(begin + chunk, F.length("marked")) - start).alias("end"),
-    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text_key", "chunk").dropDuplicates(["text_key", "chunk"])
+    ).repartition(tasks, "text_key", "chunk").dropDuplicates(["text_key", "chunk"])
     chunks = stored(chunks.withColumn("matrix", matrix("part", "begin", "end")), "text-chunks")
     matrices = chunks.select("text_key", "chunk", "run", "matrix")
     runs = matrices.groupBy("text_key", "run").applyInPandas(multiplied, f"text_key string, run int, matrix array<{edge_pair}>")
     ends = runs.groupBy("text_key").applyInPandas(between_runs, f"text_key string, run int, ends {edge_pair}")
     ways = matrices.join(ends, ["text_key", "run"]).groupBy("text_key", "run").applyInPandas(between_chunks, f"text_key string, chunk int, way {edge_pair}")
-    parts = chunks.join(ways, ["text_key", "chunk"]).select("text_key", "chunk", traced("part", "begin", "end", "way").alias("ids"))
+    # Chunks are few bytes but much work, so their number of tasks is fixed.
+    parts = chunks.join(ways, ["text_key", "chunk"]).repartition(tasks, "text_key", "chunk").select("text_key", "chunk", traced("part", "begin", "end", "way").alias("ids"))
     ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda p: p["ids"]))
     long = giant.drop("text").join(parts.groupBy("text_key").agg(ids.alias("token_ids")), "text_key").select("others", "token_ids")
     return short.unionByName(long).select(*[F.col(f"others.`{c}`") for c in names], "token_ids")
