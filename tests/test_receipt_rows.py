@@ -10,6 +10,7 @@ from roastmart.plans import models, outlets
 # Queries over distinct receipt rows.
 QUERIES = [
     models.customer_features,
+    outlets.outlet_staffing_by_daypart,
 ]
 
 
