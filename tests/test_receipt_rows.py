@@ -11,6 +11,7 @@ from roastmart.plans import models, outlets
 QUERIES = [
     models.customer_features,
     outlets.outlet_staffing_by_daypart,
+    models.monthly_units,
 ]
 
 
