@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastmart import schemas
-from roastmart.functions.keys import day_text, surrogate_id
+from roastmart.functions.keys import day_text, row_hashes, surrogate_id
 from roastmart.operators.checks import blank, with_reasons
 from roastmart.operators.conform import MULTIPLICITY, Dimensions, Star
 from roastmart.plans.oracle_sql import with_star
@@ -156,10 +156,10 @@ SELECT * FROM checked WHERE len(reasons) > 0
 
 def duplicate_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
     """Receipt lines exported more than once, identical in every column, with their copy count."""
-    counted = receipt_lines.groupBy(*schemas.RECEIPT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") >= 2).select(
-        "transactionno", "productno", "quantity", "saleamount", "copies"
-    )
+    shown = ["transactionno", "productno", "quantity", "saleamount"]
+    whole = row_hashes(receipt_lines.select(*schemas.RECEIPT_COLUMNS))
+    counted = receipt_lines.groupBy(*shown, *whole).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") >= 2).select(*shown, "copies")
 
 
 DUPLICATE_RECEIPT_LINES_SQL = """

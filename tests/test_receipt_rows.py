@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from roastmart import schemas
-from roastmart.plans import models, outlets
+from roastmart.plans import models, outlets, quality
 
 # Queries over distinct receipt rows.
 QUERIES = [
     models.customer_features,
     outlets.outlet_staffing_by_daypart,
     models.monthly_units,
+    quality.duplicate_receipt_lines,
 ]
 
 
