@@ -13,6 +13,7 @@ QUERIES = [
     outlets.outlet_staffing_by_daypart,
     models.monthly_units,
     quality.duplicate_receipt_lines,
+    outlets.basket_size_by_outlet_daypart,
 ]
 
 
