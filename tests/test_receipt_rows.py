@@ -14,6 +14,7 @@ QUERIES = [
     models.monthly_units,
     quality.duplicate_receipt_lines,
     outlets.basket_size_by_outlet_daypart,
+    outlets.daily_outlet_revenue,
 ]
 
 
