@@ -15,6 +15,7 @@ QUERIES = [
     quality.duplicate_receipt_lines,
     outlets.basket_size_by_outlet_daypart,
     outlets.daily_outlet_revenue,
+    outlets.approx_basket_value_quantiles,
 ]
 
 
