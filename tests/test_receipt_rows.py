@@ -16,6 +16,7 @@ QUERIES = [
     outlets.basket_size_by_outlet_daypart,
     outlets.daily_outlet_revenue,
     outlets.approx_basket_value_quantiles,
+    outlets.outlet_month_category_mix,
 ]
 
 
