@@ -17,6 +17,7 @@ QUERIES = [
     outlets.daily_outlet_revenue,
     outlets.approx_basket_value_quantiles,
     outlets.outlet_month_category_mix,
+    outlets.top_products_by_outlet,
 ]
 
 
