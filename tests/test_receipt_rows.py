@@ -45,3 +45,10 @@ def test_only_read_columns_are_moved(spark, query):
     plan = query(receipts(spark, {"transactionno": "1"}))._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert moved and not [line for line in moved if "productdescription" in line]
+
+
+def test_goals_meet_only_read_columns(spark):
+    goals = spark.createDataFrame([("1", "May 2024", 1, 1, 1, 1, 4)], schemas.TARGET_SCHEMA)
+    met = outlets.target_attainment_by_outlet_month(receipts(spark, {"transactionno": "1"}), goals)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "productdescription" in line]
