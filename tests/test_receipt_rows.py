@@ -18,6 +18,7 @@ QUERIES = [
     outlets.approx_basket_value_quantiles,
     outlets.outlet_month_category_mix,
     outlets.top_products_by_outlet,
+    outlets.customer_repeat_visits,
 ]
 
 
