@@ -113,3 +113,17 @@ def test_erased_customers_leave_no_copy(spark, sf0001, tmp_path, with_ledger):
     first = spark_rows(privacy.erase_inactive_customers(spark, root, 40))
     assert set(mart.read_clean_receipts(spark, root).inputFiles()) == kept_files
     assert sorted(first, key=str) == sorted(spark_rows(mart.read_dimensions(spark, root).customer), key=str)
+
+
+def test_a_batch_of_visits_run_again_counts_once(spark, tmp_path):
+    watch, table, progress = f"{tmp_path}/watch", f"{tmp_path}/visits", tmp_path / "progress"
+    for i, clock in enumerate(["08:00:00", "09:00:00", "10:00:00"]):
+        receipts_of(spark, [sale(str(i), "a", clock), sale(str(i), "0", clock)]).write.parquet(f"{watch}/{i}")
+        for attempt in range(2):
+            stream = spark.readStream.schema(schemas.struct_of(schemas.RECEIPT_FIELDS)).parquet(f"{watch}/*")
+            visits.run_visits(stream, table, str(progress), snapshot_every=2)
+            if not attempt:
+                # As if the job had stopped just before it noted the batch as done.
+                for note in (progress / "commits").glob(f"*{i}*"):
+                    note.unlink()
+        assert [(r.receipts, r.amount) for r in visits.current_visits(spark, table).collect()] == [(i + 1, i + 1)]
