@@ -58,6 +58,9 @@ def star_lines(
             right = dim.where(F.col(id_name).isNotNull()).groupBy(F.col(id_name).alias("__id")).agg(
                 F.count(F.lit(1)).alias("__k")
             )
+            if join_type == "left":
+                # Ids with one version change no weight, and without them the rest can mostly be broadcast.
+                right = right.where(F.col("__k") > 1)
             lines = lines.join(right, lines[id_name] == right["__id"], join_type)
             lines = lines.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce(F.col("__k"), F.lit(1))).drop(
                 "__id", "__k"

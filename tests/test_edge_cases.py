@@ -15,7 +15,7 @@ from roastmart import schemas
 from roastmart.functions.labels import REPORT_AGE_BANDS, TEN_YEAR_AGE_BANDS, age_band, daypart
 from roastmart.functions.numeric import rounded_money_ratio, rounded_ratio
 from roastmart.operators.conform import Star, build_dimensions, fact_inventory, fact_sales, fact_sales_target
-from roastmart.operators.conform import star_from_receipts
+from roastmart.operators.conform import star_from_receipts, unusual_keys
 from roastmart.plans import customers, employees, sales
 
 D = dt.date
@@ -227,3 +227,10 @@ def test_exact_half_up_rounding(spark):
     assert got == [1.01, -1.01, 0.33, 0.67, None]
     money = spark.createDataFrame([(Decimal("80.00"), 3)], "a decimal(18,2), n long")
     assert money.select(rounded_money_ratio(F.col("a"), F.col("n"))).collect()[0][0] == 26.67
+
+
+def test_only_unusual_keys_are_looked_up(spark):
+    # Made-up keys: one without a version, one with a single version and one with two.
+    lines = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), (None,)], "k string")
+    dim = spark.createDataFrame([("b", 1), ("c", 1), ("c", 2), ("d", 1), (None, 1)], "k string, version int")
+    assert sorted(map(tuple, unusual_keys(lines, "k", dim, "k").collect())) == [("a", 0), ("c", 2)]
