@@ -13,6 +13,7 @@ import random
 import re
 import string
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,7 +35,7 @@ NAMED = re.compile(
 )
 #: Where a value ends, by its opening mark; without one, at a space or the next parameter of an address.
 ENDS = {'"': re.compile(r'["\n\\]'), "'": re.compile(r"['\n]"), "`": re.compile(r"[`\n]"), "": re.compile(r"""[\s"'`<>\\]|&\w+=""")}
-#: Values that share an end, as in ``auth: token=...``, count up to this number: the longest and the innermost.
+#: Candidates that share an end, as in ``auth: token=...``, are read one by one up to this number, and more of them in one pass.
 NESTED = 4
 #: The password in an address such as ``scheme://user:password@host``.
 IN_ADDRESS = re.compile(r"://[^\s/:@\"'<>]*:([^\s/\"'<>]+)@")
@@ -79,10 +80,7 @@ def assigned_values(text: str) -> Iterator[tuple[int, int]]:
         end = until[mark]
         if mark in ("'", "`") and text[end : end + 1] != mark:
             continue
-        starts = sharing.setdefault(end if mark else ~end, [])
-        if len(starts) == NESTED:
-            del starts[1]
-        starts.append(start)
+        sharing.setdefault(end if mark else ~end, []).append(start)
     for end, starts in sharing.items():
         if end < 0:
             end = ~end
@@ -105,11 +103,18 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(found, key=lambda f: (f[0], -f[1]))
 
 
+def place_features(before: str, after: str) -> tuple[int, float, float, float]:
+    """What the text around a candidate tells: signs of a path, and names of secrets, of public values and of any value."""
+    line = before.rpartition("\n")[2]
+    path = line[-1:].count("/") + after[:1].count("/") + bool(re.match(r"\.[a-z]{2,4}\b", after))
+    return path, float(bool(SECRET_NAMES.search(line))), float(bool(PUBLIC_NAMES.search(line))), float(bool(ASSIGNED.search(line)))
+
+
 def candidate_features(before: str, candidate: str, after: str) -> list[float]:
     """What the forest looks at, for a candidate and the text around it."""
     kinds = ["d" if c in string.digits else "u" if c in string.ascii_uppercase else "l" if c in string.ascii_lowercase else "o" for c in candidate]
     n, counts = len(candidate), Counter(candidate)
-    line, lower = before.rpartition("\n")[2], candidate.lower()
+    lower, (path, *names) = candidate.lower(), place_features(before, after)
     return [
         float(n),
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
@@ -117,14 +122,49 @@ def candidate_features(before: str, candidate: str, after: str) -> list[float]:
         -sum(c / n * math.log2(c / n) for c in counts.values()),
         sum(map(len, DICTIONARY.findall(candidate))) / n,
         float(bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", candidate))),
-        float(candidate.count("/") + line[-1:].count("/") + after[:1].count("/") + bool(re.match(r"\.[a-z]{2,4}\b", after))),
-        float(bool(SECRET_NAMES.search(line))), float(bool(PUBLIC_NAMES.search(line))), float(bool(ASSIGNED.search(line))),
+        float(candidate.count("/") + path), *names,
         float(candidate.count("-")),
         sum(a + b in PAIRS for a, b in zip(lower, lower[1:], strict=False)) / n, float(candidate.count(" ")), float(len(set(kinds))),
         float(candidate.startswith(KEY_STARTS)),
     ]
 
 
+def nested_features(text: str, starts: list[int], end: int) -> Iterator[tuple[int, list[float]]]:
+    """Each of ``starts`` with the ``candidate_features`` from there to ``end``, the last first.
+
+    What the candidates share is read once, so that the time stays in proportion to the text.
+    """
+    first, after = min(starts), text[end : end + CONTEXT]
+    counts, kinds = Counter(), dict.fromkeys("dulo", 0)
+    # Characters from a place to the end that dictionary words cover.
+    covered = array("q", bytes(8 * (end - first + 1)))
+    changes = pairs = 0
+    repeats, next_kind, next_letter = 0.0, "", ""
+    at = end
+    for start in sorted(starts, reverse=True):
+        while at > start:
+            at -= 1
+            c = text[at]
+            kind = "d" if c in string.digits else "u" if c in string.ascii_uppercase else "l" if c in string.ascii_lowercase else "o"
+            changes += bool(next_kind) and kind != next_kind
+            lower = c.lower()
+            pairs += lower[-1] + next_letter in PAIRS
+            next_kind, next_letter = kind, lower[0]
+            kinds[kind] += 1
+            k = counts[c] = counts[c] + 1
+            repeats += k * math.log2(k) - (k - 1) * math.log2(max(k - 1, 1))
+            word = DICTIONARY.match(text, at, end)
+            covered[at - first] = word.end() - at + covered[word.end() - first] if word else covered[at + 1 - first]
+        n = end - start
+        path, *names = place_features(text[max(0, start - CONTEXT) : start], after)
+        one_case = not any(c not in "0123456789abcdef" for c in counts) or not any(c not in "0123456789ABCDEF" for c in counts)
+        yield start, [
+            float(n), changes / n, kinds["d"] / n, kinds["u"] / n, kinds["o"] / n, math.log2(n) - repeats / n, covered[start - first] / n, float(one_case),
+            float(counts["/"] + path), *names, float(counts["-"]), pairs / n, float(counts[" "]), float(sum(map(bool, kinds.values()))),
+            float(text.startswith(KEY_STARTS, start, end)),
+        ]
+
+
 #: Words outside the dictionary, as texts have them.
 PLAIN = (
     "nobody yesterday international responsibility Verantwortung Geschwindigkeit developpement necesario keeping about hidden required optional "
@@ -259,6 +299,23 @@ def trained_forest(findings: list[tuple[str, str, str, bool]] | DataFrame | None
     return Forest(np.array([candidate_features(*r[:3]) for r in rows]), np.array([float(r[3]) for r in rows]))
 
 
+def find_secrets(text: str, forest: Forest, least: float = 0.5) -> Iterator[tuple[int, int, float]]:
+    """Start, end and probability of every secret in a text; what a secret holds is not looked at again."""
+    found = candidates(text)
+    sharing: dict[int, list[int]] = {}
+    for a, b in found:
+        sharing.setdefault(b, []).append(a)
+    nested = {b: {a: forest.probability(f) for a, f in nested_features(text, starts, b)} for b, starts in sharing.items() if len(starts) > NESTED}
+    end = 0
+    for a, b in found:
+        if a < end:
+            continue
+        p = nested[b][a] if b in nested else forest.probability(candidate_features(text[max(0, a - CONTEXT) : a], text[a:b], text[b : b + CONTEXT]))
+        if p >= least:
+            yield a, b, p
+            end = b
+
+
 SECRETS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()), T.StructField("probability", T.DoubleType())]))
 
 
@@ -270,16 +327,7 @@ def secrets_column(spark: SparkSession, forest: Forest, least: float = 0.5):
     shared = spark.sparkContext.broadcast(forest)
 
     def scan(text: str | None) -> list[dict[str, float]]:
-        found = []
-        end = 0
-        for a, b in candidates(text or ""):
-            if a < end:
-                continue
-            p = shared.value.probability(candidate_features(text[max(0, a - CONTEXT) : a], text[a:b], text[b : b + CONTEXT]))
-            if p >= least:
-                found.append({"start": a, "length": b - a, "probability": p})
-                end = b
-        return found
+        return [{"start": a, "length": b - a, "probability": p} for a, b, p in find_secrets(text or "", shared.value, least)]
 
     @F.pandas_udf(SECRETS)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
