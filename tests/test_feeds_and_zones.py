@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roastmart import jobs, schemas
+from roastmart.functions.packing import moved_packed
 from roastmart.operators.conform import MULTIPLICITY, expand_multiplicity, strict_int
 from roastmart.plans import mart, outlets, sales
 from roastmart.plans.customers import customer_age
@@ -153,6 +154,23 @@ def test_large_multiplicities_are_dealt_to_many_tasks(spark):
     assert len(sizes) == 10 and max(sizes) < 2000
 
 
+def test_texts_survive_a_move_as_one_column(spark):
+    """The texts are made up for the test."""
+    names = [f"c{i}" for i in range(9)]
+    odd = ["", None, "NULL", "null", ' a "quoted", text ', "line\r\nbreak\n", "back\\slash \\u0041 \t\x00\x1f", "é 漢 😀 \u2028", "[1, {}]"]
+    rows = [(i, *odd[i:], *odd[:i], i / 3) for i in range(9)] + [(None, *[None] * 9, None)]
+    table = spark.createDataFrame(rows, f"n int, {', '.join(f'{c} string' for c in names)}, x double")
+    seen = []
+
+    def step(moving):
+        seen.extend(moving.columns)
+        return moving.repartition(3, "c0").withColumn("added", F.lit("new"))
+
+    moved = moved_packed(table, step, kept=["c0"])
+    assert len(seen) == 4 and moved.columns == [*table.columns, "added"]
+    assert sorted(map(tuple, moved.collect()), key=str) == sorted([(*r, "new") for r in rows], key=str)
+
+
 def test_valid_rows_reach_the_clean_zone(spark, sf0001, monkeypatch, tmp_path):
     monkeypatch.setattr(jobs, "_root", lambda *_: str(tmp_path))
     rejected = jobs.validate_receipt_lines_job(spark, sf0001).count()
