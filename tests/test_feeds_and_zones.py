@@ -154,6 +154,19 @@ def test_large_multiplicities_are_dealt_to_many_tasks(spark):
     assert len(sizes) == 10 and max(sizes) < 2000
 
 
+def test_ids_are_made_after_lines_are_dealt(spark):
+    compact = spark.createDataFrame([("a", 3500), ("b", 1)], f"line string, {MULTIPLICITY} long")
+    dealt = []
+
+    def finish(lines):
+        dealt.append(lines.count())
+        return lines.withColumn("id", F.md5("line"))
+
+    rows = expand_multiplicity(compact, ["id"], rows_per_task=1000, finish=finish)
+    assert dealt == [71]
+    assert sorted(r["count"] for r in rows.groupBy("id").count().collect()) == [1, 3500]
+
+
 def test_texts_survive_a_move_as_one_column(spark):
     """The texts are made up for the test."""
     names = [f"c{i}" for i in range(9)]
