@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastmart import schemas
+from roastmart.functions.packing import moved_packed
 from roastmart.operators.conform import build_dimensions, fact_sales
 from roastmart.operators.graph import components
 from roastmart.plans import mart
@@ -77,7 +78,10 @@ def rows_without(receipts: DataFrame, gone: DataFrame) -> DataFrame:
     """The same receipts with the customers of ``gone`` turned into guests."""
     # Guests look nobody up; keys of their own spread them over all tasks.
     lookup = F.when(registered(), F.col("customerno")).otherwise(F.concat(F.lit("guest "), F.xxhash64("transactionno", "productno").cast("string")))
-    found = receipts.withColumn("__lookup", lookup).join(gone.select(F.col("customerno").alias("__gone")), F.col("__lookup") == F.col("__gone"), "left")
+    erasing = gone.select(F.col("customerno").alias("__gone"))
+    found = moved_packed(
+        receipts.withColumn("__lookup", lookup), lambda rows: rows.join(erasing, F.col("__lookup") == F.col("__gone"), "left"), kept=["__lookup"]
+    )
     erased = F.col("__gone").isNotNull()
     changed = {c: F.when(erased, F.lit(NULL_TEXT)).otherwise(F.col(c)) for c in PERSONAL_COLUMNS}
     changed["customerno"] = F.when(erased, F.lit(GUEST_CUSTOMER)).otherwise(F.col("customerno"))
