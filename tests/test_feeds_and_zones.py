@@ -12,7 +12,7 @@ from roastmart.functions.packing import moved_packed
 from roastmart.operators.conform import MULTIPLICITY, expand_multiplicity, strict_int
 from roastmart.plans import mart, outlets, sales
 from roastmart.plans.customers import customer_age
-from roastmart.sources import ledger
+from roastmart.sources import feeds, ledger
 from roastmart.sources.feeds import RECEIPTS, discover_schema, read_feed, read_receipt_feed, read_table
 from roastmart.sources.landing import DAY_PATTERN
 from roastmart.sources.sinks import export_report
@@ -184,6 +184,28 @@ def test_texts_survive_a_move_as_one_column(spark):
     assert sorted(map(tuple, moved.collect()), key=str) == sorted([(*r, "new") for r in rows], key=str)
 
 
+def test_files_are_read_at_the_width_of_their_header(spark, receipts, tmp_path, monkeypatch):
+    write_csv(receipts, str(tmp_path))
+    widths = []
+    cells = feeds.text_cells
+
+    def recorded(spark, path, width, header):
+        widths.extend([width] if header else [])
+        return cells(spark, path, width, header)
+
+    monkeypatch.setattr(feeds, "text_cells", recorded)
+    assert read_receipt_feed(spark, str(tmp_path)).count() == receipts.count()
+    assert widths == [len(receipts.columns)]
+
+
+def test_a_late_value_tells_the_type_of_a_column(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "FIRST_ROWS", 2)
+    write_csv(spark.createDataFrame([(1, None, None)] * 5 + [(2, "word", None)], "a int, b string, c string"), str(tmp_path))
+    table = spark.read.option("header", True).csv(str(tmp_path))
+    assert feeds.without_values(table, feeds.without_values(table.limit(2), ["a", "b", "c"])) == ["c"]
+    assert [(r.column, r.type) for r in discover_schema(spark, str(tmp_path), "csv").collect()] == [("a", "int"), ("b", "string"), ("c", "string")]
+
+
 def test_valid_rows_reach_the_clean_zone(spark, sf0001, monkeypatch, tmp_path):
     monkeypatch.setattr(jobs, "_root", lambda *_: str(tmp_path))
     rejected = jobs.validate_receipt_lines_job(spark, sf0001).count()
