@@ -154,6 +154,12 @@ def test_large_multiplicities_are_dealt_to_many_tasks(spark):
     assert len(sizes) == 10 and max(sizes) < 2000
 
 
+def test_lines_with_few_repeats_are_not_moved(spark):
+    compact = spark.range(1000).withColumn(MULTIPLICITY, 1 + F.col("id") % 3).coalesce(1)
+    rows = expand_multiplicity(compact, ["id"], rows_per_task=100)
+    assert rows.count() == 1999 and rows.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_ids_are_made_after_lines_are_dealt(spark):
     compact = spark.createDataFrame([("a", 3500), ("b", 1)], f"line string, {MULTIPLICITY} long")
     dealt = []
